@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingframe.functions import industry_code, period_date, period_year
+from filingframe.functions import industry_code, period_year
+from filingframe.functions import period_date as period_date_of
 from filingframe.operators import audits, companies, filings as fl, industries, metrics, versions
 from filingframe.plans.model import FilingModel
 from filingframe.schemas import AMENDED_FORM, ANNUAL_FORM
+from filingframe.session import work_dir
 from filingframe.sources.tables import FilingTables
 
 
@@ -85,10 +87,10 @@ def cast_sic(spark: SparkSession, folder: str) -> DataFrame:
         .select("sic", industry_code("sic").alias("code"))
 
 
-def period_dates(spark: SparkSession, folder: str) -> DataFrame:
+def period_date(spark: SparkSession, folder: str) -> DataFrame:
     num = model(spark, folder).num
     return num.select("ddate").distinct().select(
-        "ddate", period_year("ddate").alias("year"), period_date("ddate").alias("period_date"))
+        "ddate", period_year("ddate").alias("year"), period_date_of("ddate").alias("period_date"))
 
 
 def industry_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +281,16 @@ def scan_quarter_range(spark: SparkSession, folder: str, start_year: int | None
                        end_year: int | None = None, test_year: int | None = None) -> DataFrame:
     m = model(spark, folder)
     return audits.quarter_row_counts(m.num, m.sub, start_year, end_year, test_year)
+
+
+def fact_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rejected fact rows with their first failing check, written to a quarantine table."""
+    m = model(spark, folder)
+    _, rejected = audits.split_facts(m.num, m.sub)
+    return audits.write_quarantine(spark, rejected, quarantine_path or work_dir(spark, "fact_quarantine"))
+
+
+def filing_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rejected filing rows with their first failing check, written to a quarantine table."""
+    _, rejected = audits.split_filings(model(spark, folder).sub)
+    return audits.write_quarantine(spark, rejected, quarantine_path or work_dir(spark, "filing_quarantine"))
