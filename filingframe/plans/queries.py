@@ -294,3 +294,9 @@ def filing_quarantine(spark: SparkSession, folder: str, quarantine_path: str | N
     """Rejected filing rows with their first failing check, written to a quarantine table."""
     _, rejected = audits.split_filings(model(spark, folder).sub)
     return audits.write_quarantine(spark, rejected, quarantine_path or work_dir(spark, "filing_quarantine"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Industry totals written as CSV with a header, then read back from the part files."""
+    from filingframe.plans.jobs import csv_round_trip as round_trip
+    return round_trip(industry_fundamentals(spark, folder), out_dir or work_dir(spark, "industry_totals_csv"))
