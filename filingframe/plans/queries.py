@@ -300,3 +300,36 @@ def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Industry totals written as CSV with a header, then read back from the part files."""
     from filingframe.plans.jobs import csv_round_trip as round_trip
     return round_trip(industry_fundamentals(spark, folder), out_dir or work_dir(spark, "industry_totals_csv"))
+
+
+# ----- peers, clusters and industry prediction ------------------------------
+
+def peer_companies(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    from filingframe.operators.similarity import peer_companies as peers
+    return peers(company_ratios(spark, folder), k)
+
+
+def company_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    from filingframe.operators.similarity import company_clusters as clusters
+    ratios = company_ratios(spark, folder)
+    return clusters(company_year_metrics(spark, folder).join(ratios, ["cik", "year", "industry"]), k)
+
+
+def sic_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted industry of filings without a usable code, from the tags and
+    sizes they report; the model trains on filings whose code is usable."""
+    from pyspark.ml.functions import vector_to_array
+
+    from filingframe.operators.similarity import filing_features, predict_industry
+    m = model(spark, folder)
+    facts = fl.clean_facts(m.num).select("quarter", "adsh", "tag", "value")
+    subs = m.sub.dropDuplicates(["quarter", "adsh"]).select(
+        "quarter", "adsh", "cik", "form", industry_code("sic").alias("code"))
+    feats = filing_features(facts, subs)
+    labelled = m.classifier.classify(feats.where(F.col("code").isNotNull()), "code", "industry")
+    unlabelled = feats.where(F.col("code").isNull())
+    predictions, _ = predict_industry(labelled, unlabelled)
+    return predictions.select("quarter", "adsh", "cik", "form", "predicted_industry",
+                              vector_to_array("probability").alias("_p")) \
+        .select("quarter", "adsh", "cik", "form", "predicted_industry",
+                F.array_max("_p").alias("confidence"))
