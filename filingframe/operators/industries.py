@@ -31,8 +31,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
     Columns: line_no, text, is_name, name, owner_line, owner_name, lo, hi,
     first_line (first line naming the same name), last_line (last one).
-    A range line before any name, or a line that is neither a name nor a
-    range, fails the job with a message naming the line.
+    ``problem`` names a range line before any name, or a line that is neither
+    a name nor a range; :func:`industry_ranges` fails on such a line.
     """
     s = (lines.select("line_no", strip_space("line").alias("text"))
          .where(F.col("text") != ""))
@@ -51,13 +51,12 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     hi = F.regexp_extract("text", _RANGE, 2).try_cast("int")
     bad = (~F.col("is_name")) & (~F.col("text").rlike(_RANGE) | lo.isNull() | hi.isNull())
     orphan = (~F.col("is_name")) & F.col("owner_line").isNull()
-    check = (F.when(bad, F.raise_error(F.concat(F.lit("malformed range line "),
-                                                F.col("line_no").cast("string"), F.lit(": "), F.col("text"))))
-             .when(orphan, F.raise_error(F.concat(F.lit("range line before any industry name: "),
-                                                  F.col("line_no").cast("string")))))
-    # The check rides on ``lo`` so that every use of a range evaluates it.
-    return s.select("*", check.otherwise(F.when(~F.col("is_name"), lo)).alias("lo"),
-                    F.when(~F.col("is_name"), hi).alias("hi"))
+    problem = (F.when(bad, F.concat(F.lit("malformed range line "), F.col("line_no").cast("string"),
+                                    F.lit(": "), F.col("text")))
+               .when(orphan, F.concat(F.lit("range line before any industry name: "),
+                                      F.col("line_no").cast("string"))))
+    return s.select("*", F.when(~F.col("is_name"), lo).alias("lo"),
+                    F.when(~F.col("is_name"), hi).alias("hi"), problem.alias("problem"))
 
 
 def _priorities(p: DataFrame) -> DataFrame:
@@ -75,9 +74,14 @@ def industry_ranges(lines: DataFrame) -> DataFrame:
     p = parsed_lines(lines)
     kept = p.where(~F.col("is_name") & (F.col("owner_line") == F.col("last_line"))
                    & (F.col("lo") <= F.col("hi")))
-    return (kept.join(_priorities(p), "owner_name")
-            .select("priority", F.col("owner_name").alias("industry"),
-                    F.col("lo").alias("sic_lo"), F.col("hi").alias("sic_hi")))
+    ranges = (kept.join(_priorities(p), "owner_name")
+              .select("priority", F.col("owner_name").alias("industry"),
+                      F.col("lo").alias("sic_lo"), F.col("hi").alias("sic_hi")))
+    # Any malformed or orphaned line fails the job when the ranges are read.
+    errors = p.where(F.col("problem").isNotNull()).select(
+        F.raise_error(F.col("problem")).cast("int").alias("priority"), F.lit(None).cast("string").alias("industry"),
+        F.lit(None).cast("int").alias("sic_lo"), F.lit(None).cast("int").alias("sic_hi"))
+    return ranges.unionByName(errors)
 
 
 def range_issues(lines: DataFrame) -> DataFrame:
