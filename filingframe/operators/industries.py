@@ -130,11 +130,11 @@ def expanded_lookup(ranges: DataFrame) -> DataFrame:
 class IndustryClassifier:
     """Maps industry codes to industries with a join whose small side is bounded.
 
-    On creation it measures the range table once (a single tiny job): when the
-    ranges expand to at most ``MAX_LOOKUP_CODES`` codes, the expanded lookup is
-    broadcast into an equi-join (a ``BroadcastHashJoin``); otherwise the distinct
-    codes of the data are matched against the broadcast range table and joined
-    back without a hint.
+    On creation it reads the parsed range table once (a single small job):
+    when the ranges expand to at most ``MAX_LOOKUP_CODES`` codes, the expanded
+    lookup is broadcast into an equi-join (a ``BroadcastHashJoin``); otherwise
+    the distinct codes of the data are matched against the broadcast range
+    table and joined back without a hint.
     """
 
     ranges: DataFrame
@@ -143,12 +143,15 @@ class IndustryClassifier:
 
     @classmethod
     def from_ranges(cls, ranges: DataFrame) -> "IndustryClassifier":
-        stats = ranges.agg(
-            F.coalesce(F.sum(F.col("sic_hi").cast("long") - F.col("sic_lo") + 1), F.lit(0)).alias("width"),
-            F.count(F.lit(1)).alias("n")).first()
-        if stats["n"] > MAX_RANGE_LINES:
-            raise ValueError(f"industry range table has {stats['n']} ranges; expected a small file")
-        return cls(ranges, int(stats["width"]), int(stats["n"]))
+        """Read the parsed range table once (at most ``MAX_RANGE_LINES`` rows,
+        the same bounded transfer a broadcast makes) and keep it as a local
+        relation, so later plans neither reparse the file nor rerun its checks."""
+        rows = ranges.limit(MAX_RANGE_LINES + 1).collect()
+        if len(rows) > MAX_RANGE_LINES:
+            raise ValueError(f"industry range table has more than {MAX_RANGE_LINES} ranges")
+        local = ranges.sparkSession.createDataFrame(rows, ranges.schema)
+        width = sum(int(r["sic_hi"]) - int(r["sic_lo"]) + 1 for r in rows)
+        return cls(local, width, len(rows))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "IndustryClassifier":
