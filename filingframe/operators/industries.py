@@ -30,23 +30,28 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Classify each non-blank line and attach its owning name line.
 
     Columns: line_no, text, is_name, name, owner_line, owner_name, lo, hi,
-    first_line (first line naming the same name), last_line (last one).
-    ``problem`` names a range line before any name, or a line that is neither
-    a name nor a range; :func:`industry_ranges` fails on such a line.
+    first_line (first line naming the same name), last_line (last one),
+    priority (1-based order of first appearance of the owning name) and
+    problem.  ``problem`` names a range line before any name, or a line that
+    is neither a name nor a range; :func:`industry_ranges` fails on such a line.
+
+    The file is a small configuration file, so it is brought into a single
+    partition once; every window below then runs without a shuffle.
     """
-    s = (lines.select("line_no", strip_space("line").alias("text"))
+    s = (lines.coalesce(1).select("line_no", strip_space("line").alias("text"))
          .where(F.col("text") != ""))
     is_name = F.col("text").endswith(":")
     s = s.select(
         "line_no", "text", is_name.alias("is_name"),
         F.when(is_name, F.expr("substring(text, 1, length(text) - 1)")).alias("name"))
     upto_here = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("owner_line", F.last(F.when(F.col("is_name"), F.col("line_no")),
-                                          ignorenulls=True).over(upto_here))
-    s = s.withColumn("owner_name", F.last("name", ignorenulls=True).over(upto_here))
+    s = s.select("*", F.last(F.when(F.col("is_name"), F.col("line_no")), ignorenulls=True)
+                 .over(upto_here).alias("owner_line"),
+                 F.last("name", ignorenulls=True).over(upto_here).alias("owner_name"))
     by_name = Window.partitionBy("owner_name")
-    s = (s.withColumn("first_line", F.min(F.when(F.col("is_name"), F.col("line_no"))).over(by_name))
-         .withColumn("last_line", F.max(F.when(F.col("is_name"), F.col("line_no"))).over(by_name)))
+    s = s.select("*", F.min(F.when(F.col("is_name"), F.col("line_no"))).over(by_name).alias("first_line"),
+                 F.max(F.when(F.col("is_name"), F.col("line_no"))).over(by_name).alias("last_line"))
+    priority = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("first_line")))
     lo = F.regexp_extract("text", _RANGE, 1).try_cast("int")
     hi = F.regexp_extract("text", _RANGE, 2).try_cast("int")
     bad = (~F.col("is_name")) & (~F.col("text").rlike(_RANGE) | lo.isNull() | hi.isNull())
@@ -55,17 +60,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
                                     F.lit(": "), F.col("text")))
                .when(orphan, F.concat(F.lit("range line before any industry name: "),
                                       F.col("line_no").cast("string"))))
-    return s.select("*", F.when(~F.col("is_name"), lo).alias("lo"),
+    return s.select("*", F.when(F.col("first_line").isNotNull(), priority).cast("int").alias("priority"),
+                    F.when(~F.col("is_name"), lo).alias("lo"),
                     F.when(~F.col("is_name"), hi).alias("hi"), problem.alias("problem"))
 
 
-def _priorities(p: DataFrame) -> DataFrame:
-    names = p.where("is_name").groupBy(F.col("name").alias("owner_name")).agg(
-        F.min("line_no").alias("first_line"))
-    return names.select("owner_name", F.dense_rank().over(Window.orderBy("first_line"))
-                        .cast("int").alias("priority"))
-
-
 def industry_ranges(lines: DataFrame) -> DataFrame:
     """Prioritized inclusive ranges: priority, industry, sic_lo, sic_hi.
 
@@ -74,9 +73,8 @@ def industry_ranges(lines: DataFrame) -> DataFrame:
     p = parsed_lines(lines)
     kept = p.where(~F.col("is_name") & (F.col("owner_line") == F.col("last_line"))
                    & (F.col("lo") <= F.col("hi")))
-    ranges = (kept.join(_priorities(p), "owner_name")
-              .select("priority", F.col("owner_name").alias("industry"),
-                      F.col("lo").alias("sic_lo"), F.col("hi").alias("sic_hi")))
+    ranges = kept.select("priority", F.col("owner_name").alias("industry"),
+                         F.col("lo").alias("sic_lo"), F.col("hi").alias("sic_hi"))
     # Any malformed or orphaned line fails the job when the ranges are read.
     errors = p.where(F.col("problem").isNotNull()).select(
         F.raise_error(F.col("problem")).cast("int").alias("priority"), F.lit(None).cast("string").alias("industry"),
