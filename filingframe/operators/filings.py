@@ -94,3 +94,55 @@ def latest_facts(joined: DataFrame) -> DataFrame:
 def as_of(joined: DataFrame, as_of_date: int) -> DataFrame:
     """Rows of filings filed on or before a ``yyyyMMdd`` date."""
     return joined.where(F.col("filed") <= F.lit(int(as_of_date)))
+
+
+# ----- single filters, each usable on its own ------------------------------
+
+def filter_taxonomy(num: DataFrame, prefix: str = TAXONOMY_PREFIX) -> DataFrame:
+    """Facts whose taxonomy starts with ``prefix`` (case counts)."""
+    return num.where(F.col("version").startswith(prefix))
+
+
+def filter_has_value(num: DataFrame) -> DataFrame:
+    """Facts with a value; zero and negative values stay."""
+    return num.where(F.col("value").isNotNull())
+
+
+def filter_no_segment(num: DataFrame) -> DataFrame:
+    """Whole-company totals, not segment breakdowns."""
+    return num.where(F.col("segments").isNull())
+
+
+def filter_no_coregistrant(num: DataFrame) -> DataFrame:
+    """The filer's own facts, not a co-registrant's."""
+    return num.where(F.col("coreg").isNull())
+
+
+def filter_unit(num: DataFrame, unit: str = UNIT) -> DataFrame:
+    """Facts in exactly one unit; nothing is converted."""
+    return num.where(F.col("uom") == unit)
+
+
+def filter_duration(num: DataFrame, durations: Iterable[int] = DURATIONS) -> DataFrame:
+    """Point-in-time and full-year facts."""
+    return num.where(F.col("qtrs").isin(*list(durations)))
+
+
+def filter_tags(df: DataFrame, tags: Iterable[str] = METRIC_TAGS) -> DataFrame:
+    """Rows whose tag is one of ``tags`` (exact)."""
+    return df.where(F.col("tag").isin(*list(tags)))
+
+
+def filter_not_superseded(sub: DataFrame) -> DataFrame:
+    """Filings that no later amendment superseded."""
+    return sub.where(F.col("prevrpt") == 0)
+
+
+def filter_form(sub: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
+    """Filings of exactly one form (``'10-K '`` and ``'10-k'`` do not match ``'10-K'``)."""
+    return sub.where(F.col("form") == form)
+
+
+def filter_has_code(sub: DataFrame) -> DataFrame:
+    """Filings whose industry code text parses to a whole number."""
+    return sub.where(industry_code("sic").isNotNull())

@@ -333,3 +333,99 @@ def sic_imputation(spark: SparkSession, folder: str) -> DataFrame:
                               vector_to_array("probability").alias("_p")) \
         .select("quarter", "adsh", "cik", "form", "predicted_industry",
                 F.array_max("_p").alias("confidence"))
+
+
+# ----- single steps of the flagship job -------------------------------------
+
+def filter_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_taxonomy(model(spark, folder).num)
+
+
+def filter_has_value(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_has_value(model(spark, folder).num)
+
+
+def filter_no_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_no_segment(model(spark, folder).num)
+
+
+def filter_no_coregistrant(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_no_coregistrant(model(spark, folder).num)
+
+
+def filter_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_unit(model(spark, folder).num)
+
+
+def filter_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_duration(model(spark, folder).num)
+
+
+def filter_metric_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_tags(model(spark, folder).num)
+
+
+def filter_not_superseded(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_not_superseded(model(spark, folder).sub)
+
+
+def filter_form(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_form(model(spark, folder).sub)
+
+
+def filter_has_sic(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.filter_has_code(model(spark, folder).sub)
+
+
+def classified_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest catalogue facts with period year and industry: tag, industry, year, value."""
+    m = model(spark, folder)
+    df = m.classifier.classify(m.latest().withColumn("year", period_year("ddate")), "sic", "industry")
+    return df.select("tag", "industry", "year", "value")
+
+
+def filter_tag(spark: SparkSession, folder: str, tag: str = "NetIncomeLoss") -> DataFrame:
+    """Classified facts of one tag, the input of one metric's sum."""
+    return classified_facts(spark, folder).where(F.col("tag") == tag)
+
+
+def metric_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest catalogue facts labelled with every metric their tag feeds."""
+    from filingframe.functions import metric_of_tag
+    latest = model(spark, folder).latest()
+    return latest.select("cik", "tag", "ddate", F.explode(metric_of_tag("tag")).alias("metric"))
+
+
+def industry_year_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """All catalogue metrics summed by year and industry in one aggregate, in long form."""
+    return industry_fundamentals(spark, folder)
+
+
+def period_year_of_facts(spark: SparkSession, folder: str) -> DataFrame:
+    num = model(spark, folder).num
+    return num.select("ddate").distinct().select("ddate", period_year("ddate").alias("year"))
+
+
+def filter_company_tag(spark: SparkSession, folder: str, cik: int = 412777, tag: str = "Assets") -> DataFrame:
+    """Panel rows of one company and one tag."""
+    p = company_panel(spark, folder)
+    return p.where((F.col("cik") == F.lit(cik)) & (F.col("tag") == F.lit(tag)))
+
+
+def fact_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of rows in the all-tag panel."""
+    return company_panel(spark, folder).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` panel rows in key order, a checkable preview."""
+    return company_panel(spark, folder).orderBy("cik", "tag", "ddate").limit(n)
+
+
+def csv_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write industry totals as CSV with a header (one write, replacing the
+    folder) and return the text lines as written."""
+    from filingframe.sources.csv_files import write_csv, written_lines
+    out_dir = out_dir or work_dir(spark, "industry_totals_csv")
+    write_csv(industry_fundamentals(spark, folder), out_dir)
+    return written_lines(spark, out_dir)
