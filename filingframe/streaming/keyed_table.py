@@ -57,8 +57,79 @@ class KeyedTable:
         (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
 
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """Keys whose held version ``updates`` would replace: key, ``new`` and
+        ``old`` versions as structs (``old`` null for a new key)."""
+        fields = [*self.order, *self.values]
+        best = self._best(updates.select(*self.columns)).withColumn("bucket", self._bucket())
+        new = F.struct(*[F.col(f"n.{c}").alias(c) for c in fields])
+        current = self.read()
+        if current is None:
+            row_type = best.select(F.struct(*fields).alias("s")).schema[0].dataType
+            return best.alias("n").select(*[F.col(f"n.{k}").alias(k) for k in self.key], new.alias("new"),
+                                          F.lit(None).cast(row_type).alias("old"))
+        held = current.join(best.select("bucket").distinct(), "bucket", "left_semi")
+        joined = best.alias("n").join(held.alias("h"), [F.col(f"n.{k}") == F.col(f"h.{k}") for k in self.key],
+                                      "left")
+        old = F.when(F.col(f"h.{self.key[0]}").isNotNull(),
+                     F.struct(*[F.col(f"h.{c}").alias(c) for c in fields]))
+        out = joined.select(*[F.col(f"n.{k}").alias(k) for k in self.key], new.alias("new"), old.alias("old"))
+        return out.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+
     def snapshot(self) -> DataFrame:
         current = self.read()
         if current is None:
             raise FileNotFoundError(f"keyed table {self.path} holds no rows yet")
         return current.select(*self.columns)
+
+
+class RunTable:
+    """A keyed table stored merge-on-read: one partition per applied batch.
+
+    ``apply`` writes a batch's best version per key as partition
+    ``run=<id>`` in one job, replacing that partition if the batch was applied
+    before, so re-applying changes nothing.  The partitions present are the
+    record of what has been applied (a crashed write leaves none), so a rerun
+    resumes after the last applied batch.  ``snapshot`` keeps the greatest
+    version per key across runs with a two-phase aggregate.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str], values: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.order = list(order)
+        self.values = [v for v in values if v not in self.order]
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.key, *self.order, *self.values]
+
+    def applied(self) -> set[str]:
+        try:
+            files = self.spark.read.parquet(self.path).inputFiles()
+        except AnalysisException:
+            return set()
+        out = set()
+        for f in files:
+            for part in f.split("/"):
+                if part.startswith("run="):
+                    from urllib.parse import unquote
+                    out.add(unquote(part[len("run="):]))
+        return out
+
+    def _best(self, df: DataFrame) -> DataFrame:
+        w = df.groupBy(*self.key).agg(F.max(F.struct(*self.order, *self.values)).alias("_w"))
+        return w.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in [*self.order, *self.values]])
+
+    def apply(self, run_id: str, updates: DataFrame) -> None:
+        best = self._best(updates.select(*self.columns)).withColumn("run", F.lit(run_id))
+        (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(self.path))
+
+    def snapshot(self) -> DataFrame:
+        try:
+            runs = self.spark.read.parquet(self.path)
+        except AnalysisException as err:
+            raise FileNotFoundError(f"table {self.path} holds no runs yet") from err
+        return self._best(runs.drop("run"))

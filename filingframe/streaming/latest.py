@@ -70,7 +70,9 @@ class LatestFactsMaintainer:
             return None
         return df.where((F.col("batch") < before_batch) & F.col("quarter").isin(quarters)).drop("batch")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, before_merge=None) -> None:
+        """Handle one micro-batch; ``before_merge(updates, batch_id)`` sees the
+        batch's latest versions while the table still holds the old ones."""
         batch = batch.persist()
         try:
             new_facts = batch.where(F.col("kind") == "fact").select(*FACT_FIELDS)
@@ -84,7 +86,10 @@ class LatestFactsMaintainer:
             pairs = fl.join_facts_filings(new_facts, filings_now)
             if old_facts is not None:
                 pairs = pairs.unionByName(fl.join_facts_filings(old_facts, new_filings))
-            self.table.merge(fl.latest_facts(pairs))
+            updates = fl.latest_facts(pairs)
+            if before_merge is not None:
+                before_merge(updates, batch_id)
+            self.table.merge(updates)
             for kind, df in (("facts", new_facts), ("filings", new_filings)):
                 (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
@@ -117,23 +122,67 @@ def stream_latest_facts(num_stream: DataFrame, sub_stream: DataFrame, state_dir:
     return keeper.latest()
 
 
+def _partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of a partition column present under ``path`` (from the file listing)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    return {part[len(column) + 1:] for f in files for part in f.split("/") if part.startswith(f"{column}=")}
+
+
+def total_deltas(changes: DataFrame, classifier: IndustryClassifier,
+                 catalogue: dict[str, str] | None = None) -> DataFrame:
+    """Per (year, industry, metric): value and fact-count change when the
+    ``old`` versions are replaced by the ``new`` ones."""
+    plus = changes.select("cik", "tag", "ddate", F.col("new.sic").alias("sic"),
+                          F.col("new.value").alias("value"), F.lit(1).alias("facts"))
+    minus = changes.where(F.col("old").isNotNull()).select(
+        "cik", "tag", "ddate", F.col("old.sic").alias("sic"), (-F.col("old.value")).alias("value"),
+        F.lit(-1).alias("facts"))
+    labelled = label_facts(plus.unionByName(minus), classifier, catalogue)
+    return labelled.groupBy("year", "industry", "metric").agg(
+        F.sum("value").alias("value"), F.sum("facts").alias("facts"))
+
+
+def totals_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
+    """Current totals: the sum of every batch's deltas; emptied groups drop out."""
+    d = spark.read.parquet(deltas_dir)
+    g = d.groupBy("year", "industry", "metric").agg(
+        F.sum("value").cast("decimal(38,4)").alias("value"), F.sum("facts").alias("facts"))
+    return g.where(F.col("facts") > 0).select("year", "industry", "value", "metric")
+
+
 def stream_industry_fundamentals(num_stream: DataFrame, sub_stream: DataFrame, classifier: IndustryClassifier,
                                  state_dir: str, out_dir: str, available_now: bool = True) -> DataFrame:
-    """Keep yearly industry totals current; after each batch the totals are
-    republished (one CSV write) from the keyed latest-facts table."""
+    """Keep yearly industry totals current while facts and filings stream in.
+
+    Before a batch's versions are merged, the change they make to each
+    (year, industry, metric) total is written as that batch's delta (once: a
+    replayed batch finds its delta and reuses it).  The totals are the sum of
+    all deltas and are republished (one CSV write) after every batch, so a
+    replaced version moves its value out of one total and into another.
+    """
     spark = num_stream.sparkSession
     keeper = LatestFactsMaintainer(spark, state_dir)
+    deltas_dir = f"{keeper.state_dir}/deltas"
+
+    def record_delta(updates: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in _partitions(spark, deltas_dir, "batch"):
+            return
+        delta = total_deltas(keeper.table.changes(updates), classifier).withColumn("batch", F.lit(batch_id))
+        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(deltas_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keeper.process(batch, batch_id)
-        current = keeper.table.read()
-        if current is not None:
-            write_csv(industry_totals(label_facts(keeper.latest(), classifier)), out_dir)
+        keeper.process(batch, batch_id, before_merge=record_delta)
+        if _partitions(spark, deltas_dir, "batch"):
+            write_csv(totals_from_deltas(spark, deltas_dir), out_dir)
 
     query = run_stream(tagged_union(num_stream, sub_stream), handle, f"{state_dir}/checkpoint", available_now)
     if available_now:
         query.awaitTermination()
-    return industry_totals(label_facts(keeper.latest(), classifier))
+    return totals_from_deltas(spark, deltas_dir)
 
 
 def stream_filing_counts(sub_stream: DataFrame, state_dir: str, available_now: bool = True) -> DataFrame:

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from filingframe.operators import filings as fl
 from filingframe.schemas import METRIC_TAGS
-from filingframe.streaming.keyed_table import KeyedTable
-
-MANIFEST = T.StructType([T.StructField("quarter", T.StringType())])
-
-
-def merged_quarters(spark: SparkSession, table_dir: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.schema(MANIFEST).parquet(f"{table_dir}/_merged").collect()}
-    except AnalysisException:
-        return set()
-
+from filingframe.streaming.keyed_table import RunTable
 
 def upsert_latest_facts(spark: SparkSession, num: DataFrame, sub: DataFrame, table_dir: str,
-                        quarters: list[str] | None = None, tags=METRIC_TAGS, buckets: int = 16) -> DataFrame:
+                        quarters: list[str] | None = None, tags=METRIC_TAGS) -> DataFrame:
     """Merge quarters one at a time, in ascending order, into the latest-facts table.
 
-    Each quarter's facts are joined to its filings and merged by the
-    latest-facts order.  A manifest records merged quarters, so a rerun resumes
-    after the last merged one; re-merging a quarter changes nothing.
+    Each quarter's facts are joined to its filings and its latest version per
+    number is written as one run of a merge-on-read table (one job per
+    quarter).  Runs already present are skipped, so a rerun resumes after the
+    last merged quarter; re-merging a quarter replaces its run with the same
+    rows.  The table's rows are the latest version per (cik, tag, ddate).
     """
-    table_dir = table_dir.rstrip("/")
-    table = KeyedTable(spark, f"{table_dir}/latest", ["cik", "tag", "ddate"],
-                       ["filed", "adsh", "value", "sic"], [], buckets)
+    table = RunTable(spark, f"{table_dir.rstrip('/')}/latest", ["cik", "tag", "ddate"],
+                     ["filed", "adsh", "value", "sic"], [])
     if quarters is None:
         quarters = sorted(r[0] for r in num.select("quarter").union(sub.select("quarter")).distinct().collect())
-    done = merged_quarters(spark, table_dir)
+    done = table.applied()
     facts = fl.clean_facts(num, tags).drop("qtrs")
     filings = fl.clean_filings(sub)
     for q in sorted(quarters):
         if q in done:
             continue
         pairs = fl.join_facts_filings(facts.where(F.col("quarter") == q), filings.where(F.col("quarter") == q))
-        table.merge(fl.latest_facts(pairs))
-        spark.createDataFrame([(q,)], MANIFEST).write.mode("append").parquet(f"{table_dir}/_merged")
+        table.apply(q, fl.latest_facts(pairs))
     return table.snapshot().select("cik", "tag", "ddate", "adsh", "filed", "sic", "value")
+
+
+def reapply(spark: SparkSession, num: DataFrame, sub: DataFrame, table_dir: str, quarter: str,
+            tags=METRIC_TAGS) -> None:
+    """Merge one quarter again (its run is replaced by the same rows)."""
+    table = RunTable(spark, f"{table_dir.rstrip('/')}/latest", ["cik", "tag", "ddate"],
+                     ["filed", "adsh", "value", "sic"], [])
+    facts = fl.clean_facts(num, tags).drop("qtrs").where(F.col("quarter") == quarter)
+    filings = fl.clean_filings(sub).where(F.col("quarter") == quarter)
+    table.apply(quarter, fl.latest_facts(fl.join_facts_filings(facts, filings)))

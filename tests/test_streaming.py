@@ -65,14 +65,18 @@ def test_stream_latest_facts_survives_a_restart(spark, small):
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
 
 
-def test_stream_industry_totals_equal_batch(spark, small):
-    folder, root, num_paths, sub_paths = small
-    _feed(num_paths, f"{root}/num-in", len(num_paths))
-    _feed(sub_paths, f"{root}/sub-in", len(sub_paths))
+def test_stream_industry_totals_equal_batch_after_a_restart(spark, small, tmp_path):
+    folder, _, num_paths, sub_paths = small
+    root = str(tmp_path)
+    _feed(num_paths, f"{root}/num-in", len(num_paths) // 3)
+    _feed(sub_paths, f"{root}/sub-in", len(sub_paths) // 2)
     lines = spark.read.parquet(f"{folder}/industry_lines.parquet")
+    clf = IndustryClassifier.from_lines(lines)
     state = f"{root}/state-totals"
-    result = latest.stream_industry_fundamentals(*_streams(spark, root), IndustryClassifier.from_lines(lines),
-                                                 state, f"{state}/out")
+    latest.stream_industry_fundamentals(*_streams(spark, root), clf, state, f"{state}/out")
+    _feed(num_paths, f"{root}/num-in", len(num_paths))
+    _feed(sub_paths, f"{root}/sub-in", len(sub_paths))
+    result = latest.stream_industry_fundamentals(*_streams(spark, root), clf, state, f"{state}/out")
     want = queries.industry_fundamentals(spark, folder)
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
 
@@ -99,5 +103,6 @@ def test_upsert_equals_batch_and_reapplying_changes_nothing(spark, small, tmp_pa
     result = upsert.upsert_latest_facts(spark, num, sub, table, quarters)
     want = queries.latest_facts(spark, folder)
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
+    upsert.reapply(spark, num, sub, table, quarters[0])
     again = upsert.upsert_latest_facts(spark, num, sub, table, quarters)
-    assert again.exceptAll(want).count() == 0
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
