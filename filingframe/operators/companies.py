@@ -148,3 +148,17 @@ def company_industry_history(clean: DataFrame, classifier: IndustryClassifier) -
     rw = Window.partitionBy("cik").orderBy("_run")
     return runs.select("cik", "industry", F.col("_first.filed").alias("valid_from"),
                        F.lead(F.col("_first.filed")).over(rw).alias("valid_to"), "filings")
+
+
+def industry_concentration(metrics: DataFrame) -> DataFrame:
+    """Concentration of assets per (year, industry): the Herfindahl index
+    (sum of squared company shares), the largest share and the company count.
+
+    One aggregate for the industry totals, a join back, then a second
+    aggregate; groups whose total assets are zero have null shares and index.
+    """
+    shares = company_industry_share(metrics)
+    return shares.groupBy("year", "industry").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+        F.max("share").alias("top_share"))

@@ -429,3 +429,7 @@ def csv_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     out_dir = out_dir or work_dir(spark, "industry_totals_csv")
     write_csv(industry_fundamentals(spark, folder), out_dir)
     return written_lines(spark, out_dir)
+
+
+def industry_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.industry_concentration(company_year_metrics(spark, folder))
