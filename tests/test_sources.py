@@ -160,3 +160,33 @@ def test_part_written_quarter_is_replaced(spark, raw, tmp_path):
     assert status["2020_Q1"] == "loaded"
     num, _ = landing.landed_tables(spark, area)
     assert num.where(F.col("quarter") == "2020_Q1").count() == 2
+
+
+def test_unclosed_quote_swallows_the_rest_of_its_line(spark, tmp_path):
+    root = tmp_path / "raw"
+    row = dict(ROW1, footnote='"an open quote')
+    body = _num_rows(NUM_A, [row])
+    _tsv(root / "2020_Q3" / "num.txt", NUM_A, body)
+    rows = text.scan_facts(spark, str(root)).collect()
+    assert len(rows) == 1
+    assert rows[0].adsh == "a1" and rows[0].value == Decimal("100.5000")
+
+
+def test_unclosed_quote_in_a_middle_field(spark, tmp_path):
+    root = tmp_path / "raw"
+    row = dict(ROW1, uom='"USD')
+    _tsv(root / "2020_Q4" / "num.txt", NUM_A, _num_rows(NUM_A, [row]))
+    r = text.scan_facts(spark, str(root)).collect()[0]
+    assert r.uom.startswith('USD') and r.value is None
+
+
+def test_code_texts_and_impossible_dates(spark):
+    from filingframe.functions import industry_code, period_date, period_year
+    codes = spark.createDataFrame([("0100",), ("3571.0",), (" 3571",), ("abc",), ("",), ("35.5",),
+                                   ("99999999999",), (None,)], "sic string")
+    got = [r[0] for r in codes.select(industry_code("sic")).collect()]
+    assert got == [100, 3571, 3571, None, None, None, None, None]
+    dates = spark.createDataFrame([(20200231,), (20200229,), (20190631,)], "ddate int")
+    rows = dates.select(period_year("ddate"), period_date("ddate")).collect()
+    assert [r[0] for r in rows] == ["2020", "2020", "2019"]
+    assert [r[1] is None for r in rows] == [True, False, True]
