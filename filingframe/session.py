@@ -60,3 +60,19 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/{name}{suffix}"
+
+
+def ship_by_value(*modules) -> None:
+    """Send the given modules' functions to Python workers by value.
+
+    Executor-side helpers (archive and header readers) then work even where
+    the package is not importable on the workers; on a cluster the package can
+    also be shipped with ``spark.submit.pyFiles``.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
