@@ -19,6 +19,8 @@ RANGES = ["Technology:", "3570-3579", "", "Healthcare:", "2830-2839", "",
 
 
 def golden(spark):
+    # Made-up filings and facts for the test: each row exercises one filter,
+    # tie or restatement rule of the flagship job.
     sub = spark.createDataFrame([
         ("2020_Q1", "a1", 1, "3571", "10-K", 0, 20200215),
         ("2021_Q1", "a2", 1, "2834", "10-K", 0, 20210215),
