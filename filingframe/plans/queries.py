@@ -226,10 +226,13 @@ def scale_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return companies.scale_outliers(company_panel(spark, folder))
 
 
-def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def company_dimension(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Current record per company, kept by upserting filings into a company table keyed by cik."""
+    from filingframe.streaming.upsert import company_table, upsert_companies
     m = model(spark, folder)
-    return companies.company_dimension(m.sub, m.classifier).select(
-        "cik", "name", "sic", "industry", "countryba", "stprba", "last_filed")
+    table_dir = table_dir or work_dir(spark, "company_dimension")
+    upsert_companies(spark, m.sub, table_dir)
+    return company_table(spark, table_dir, m.classifier)
 
 
 def company_industry_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filingframe.operators import filings as fl
 from filingframe.schemas import METRIC_TAGS
-from filingframe.streaming.keyed_table import RunTable
+from filingframe.streaming.keyed_table import KeyedTable, RunTable
 
 def upsert_latest_facts(spark: SparkSession, num: DataFrame, sub: DataFrame, table_dir: str,
                         quarters: list[str] | None = None, tags=METRIC_TAGS) -> DataFrame:
@@ -42,3 +42,30 @@ def reapply(spark: SparkSession, num: DataFrame, sub: DataFrame, table_dir: str,
     facts = fl.clean_facts(num, tags).drop("qtrs").where(F.col("quarter") == quarter)
     filings = fl.clean_filings(sub).where(F.col("quarter") == quarter)
     table.apply(quarter, fl.latest_facts(fl.join_facts_filings(facts, filings)))
+
+
+COMPANY_ORDER = ["filed", "accepted", "adsh"]
+COMPANY_VALUES = ["name", "sic", "countryba", "stprba"]
+
+
+def upsert_companies(spark: SparkSession, sub_rows: DataFrame, table_dir: str, buckets: int = 16) -> None:
+    """Upsert filing rows into the company table keyed by cik.
+
+    A row replaces the held one only when it is later by (filed, accepted,
+    adsh), so an older filing never overwrites a newer one and applying the
+    filings in any grouping or order gives the same table.
+    """
+    table = KeyedTable(spark, f"{table_dir.rstrip('/')}/companies", ["cik"], COMPANY_ORDER, COMPANY_VALUES,
+                       buckets)
+    table.merge(sub_rows.select("cik", *COMPANY_ORDER, *COMPANY_VALUES))
+
+
+def company_table(spark: SparkSession, table_dir: str, classifier) -> DataFrame:
+    """The current company records with parsed code and industry."""
+    from filingframe.functions import industry_code
+
+    table = KeyedTable(spark, f"{table_dir.rstrip('/')}/companies", ["cik"], COMPANY_ORDER, COMPANY_VALUES)
+    rows = table.snapshot().select("cik", "name", industry_code("sic").alias("sic"), "countryba", "stprba",
+                                   F.col("filed").alias("last_filed"))
+    return classifier.classify(rows, "sic", "industry").select(
+        "cik", "name", "sic", "industry", "countryba", "stprba", "last_filed")

@@ -106,3 +106,19 @@ def test_upsert_equals_batch_and_reapplying_changes_nothing(spark, small, tmp_pa
     upsert.reapply(spark, num, sub, table, quarters[0])
     again = upsert.upsert_latest_facts(spark, num, sub, table, quarters)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_company_upserts_by_quarter_equal_one_pass(spark, sf001, tmp_path):
+    from filingframe.operators.companies import company_dimension
+    from filingframe.operators.industries import IndustryClassifier
+    sub = spark.read.parquet(f"{sf001}/sub.parquet")
+    clf = IndustryClassifier.from_lines(spark.read.parquet(f"{sf001}/industry_lines.parquet"))
+    quarters = sorted(r[0] for r in sub.select("quarter").distinct().collect())
+    groups = [quarters[i::4] for i in range(4)]           # out of order on purpose
+    table = str(tmp_path / "companies")
+    for g in reversed(groups):
+        upsert.upsert_companies(spark, sub.where(F.col("quarter").isin(g)), table)
+    got = upsert.company_table(spark, table, clf)
+    want = company_dimension(sub, clf).select("cik", "name", "sic", "industry", "countryba", "stprba",
+                                              "last_filed")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
