@@ -45,13 +45,54 @@ def company_industry_share(metrics: DataFrame) -> DataFrame:
                       .alias("share"))
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per group, without gathering a group in one task.
+
+    A mergeable ``percentile_approx`` summary brackets the two middle ranks
+    (quantiles 0.5 -/+ 2/accuracy; its rank error is at most n/accuracy).  An
+    exact count of the values under the lower bracket and the distinct values
+    inside the bracket (about 4n/accuracy of them, with their counts) then
+    give the two middle values exactly.  A group whose bracket misses a middle
+    rank falls back to the exact ``percentile`` for that group alone.
+    Returns keys and ``median`` (the mean of the middle values, a double).
+    """
+    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    eps = 2.0 / accuracy
+    stats = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                 F.percentile_approx("_v", [0.5 - eps, 0.5 + eps], accuracy).alias("_b"))
+    stats = stats.select(*keys, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+                         F.floor((F.col("_n") + 1) / 2).cast("long").alias("_lo_rank"),
+                         F.ceil((F.col("_n") + 1) / 2).cast("long").alias("_hi_rank"))
+    j = d.join(stats, keys)
+    below = j.groupBy(*keys).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
+    band = (j.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    band = band.join(below, keys).join(stats.select(*keys, "_lo_rank", "_hi_rank"), keys)
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    band = band.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
+    picked = band.groupBy(*keys).agg(
+        F.min(F.when(F.col("_cum") >= F.col("_lo_rank"), F.col("_v"))).alias("_x_lo"),
+        F.min(F.when(F.col("_cum") >= F.col("_hi_rank"), F.col("_v"))).alias("_x_hi"),
+        F.first("_below").alias("_below"), F.first("_lo_rank").alias("_lo_rank"))
+    found = picked.where(F.col("_x_lo").isNotNull() & F.col("_x_hi").isNotNull()
+                         & (F.col("_below") < F.col("_lo_rank")))
+    medians = found.select(*keys, ((F.col("_x_lo").cast("double") + F.col("_x_hi").cast("double")) / 2)
+                           .alias("median"))
+    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
+    fallback = (d.join(missed, keys).groupBy(*keys)
+                .agg(F.percentile(F.col("_v").cast("double"), 0.5).alias("median")))
+    return medians.unionByName(fallback)
+
+
 def industry_median_assets(metrics: DataFrame) -> DataFrame:
     """Exact median, minimum and maximum of company assets per (year, industry)."""
     m = metrics.where(F.col("assets").isNotNull())
-    return m.groupBy("year", "industry").agg(
-        F.count(F.lit(1)).alias("companies"),
-        F.percentile(F.col("assets").cast("double"), 0.5).alias("median_assets"),
-        F.min("assets").alias("min_assets"), F.max("assets").alias("max_assets"))
+    spread = m.groupBy("year", "industry").agg(
+        F.count(F.lit(1)).alias("companies"), F.min("assets").alias("min_assets"),
+        F.max("assets").alias("max_assets"))
+    med = exact_median(m, ["year", "industry"], "assets")
+    return spread.join(med, ["year", "industry"]).select(
+        "year", "industry", "companies", F.col("median").alias("median_assets"), "min_assets", "max_assets")
 
 
 def approx_roa_quantiles(company_ratios: DataFrame, accuracy: int = 10000) -> DataFrame:

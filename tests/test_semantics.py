@@ -124,3 +124,22 @@ def test_totals_equal_latest_sums(spark, sf001):
     tag_sum = {r.tag: r.v for r in latest.collect()}
     for metric, tag in m.catalogue.items():
         assert t.get(metric) == tag_sum.get(tag)
+
+
+def test_exact_median_against_brute_force(spark):
+    import random
+    import statistics
+
+    from filingframe.operators.companies import exact_median
+
+    rng = random.Random(11)
+    rows = []
+    for g, size in (("tiny", 1), ("pair", 2), ("ties", 500), ("big", 30001)):
+        for i in range(size):
+            v = 7.0 if g == "ties" and i % 3 else rng.gauss(0, 1000)
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=1000).collect()}
+    for g in ("tiny", "pair", "ties", "big"):
+        want = statistics.median([v for k, v in rows if k == g])
+        assert abs(got[g] - want) <= 1e-9 * max(1.0, abs(want)), g
