@@ -69,6 +69,21 @@ def peer_companies(points: DataFrame, k: int = 5, start_cell: float = 1e-3, grow
         found.append(ranked)
         todo = todo.join(ranked.select(*key).distinct(), key, "left_anti").checkpoint()
         h *= growth
+    else:
+        # Points still open after the last level (extreme ratios) are compared
+        # with every point of their year; only those few points take this path.
+        if not todo.isEmpty():
+            cand = pts.select(F.col("cik").alias("peer_cik"), F.col("year").alias("peer_year"),
+                              F.col("industry").alias("peer_industry"),
+                              *[F.col(d).alias(f"p_{d}") for d in PEER_DIMS])
+            dist = F.sqrt(sum((F.col(d) - F.col(f"p_{d}")) ** 2 for d in PEER_DIMS))
+            rest = (todo.join(cand, todo["year"] == cand["peer_year"])
+                    .where(F.col("cik") != F.col("peer_cik"))
+                    .select("cik", "year", "industry", "peer_cik", "peer_industry", dist.alias("distance")))
+            key = ["cik", "year", "industry"]
+            rest = rest.withColumn("r", F.row_number().over(
+                Window.partitionBy(*key).orderBy("distance", "peer_cik", "peer_industry"))).where(F.col("r") <= k)
+            found.append(rest.select(*key, "peer_cik", "peer_industry", "distance"))
     out = found[0] if found else spark.createDataFrame(
         [], "cik bigint, year string, industry string, peer_cik bigint, peer_industry string, distance double")
     for f in found[1:]:

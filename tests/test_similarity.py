@@ -103,3 +103,14 @@ def test_industry_prediction_reports_held_out_accuracy(spark, sf001):
     unlabelled = subs.where("code is null").join(facts.select("quarter", "adsh").distinct(), ["quarter", "adsh"])
     assert out.count() == unlabelled.count()
     assert out.where("predicted_industry is null").count() == 0
+
+
+def test_peers_resolve_points_beyond_the_last_level(spark):
+    # Made-up points: three ordinary ones and one far outlier, with a single level.
+    pts = [(1, "2020", "A", 0.1, 0.2, 0.5), (2, "2020", "A", 0.11, 0.19, 0.52),
+           (3, "2020", "B", 0.09, 0.21, 0.49), (4, "2020", "B", 1e9, -1e9, 3.0)]
+    df = spark.createDataFrame(pts, "cik bigint, year string, industry string, roa double, roe double, "
+                                    "equity_ratio double")
+    rows = peer_companies(df, 5, max_levels=1).collect()
+    check_peers(rows, pts, 5)
+    assert len([r for r in rows if r.cik == 4]) == 3
