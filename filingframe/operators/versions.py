@@ -113,3 +113,28 @@ def amendment_differences(amended: DataFrame, originals: DataFrame) -> DataFrame
     return best.where(F.col("o.value") != F.col("value")).select(
         "cik", "tag", "ddate", F.col("adsh").alias("amend_adsh"), F.col("value").alias("amend_value"),
         F.col("o.adsh").alias("original_adsh"), F.col("o.value").alias("original_value"))
+
+
+def restatement_impact(joined: DataFrame, classifier: IndustryClassifier,
+                       catalogue: dict[str, str] | None = None) -> DataFrame:
+    """How restatements moved the yearly industry totals.
+
+    Per (year, industry, metric): ``first_value`` sums each number's first
+    filed version and ``latest_value`` its latest version (each classified by
+    its own filing's code); ``difference`` is latest minus first, a missing
+    side counting as zero.
+    """
+    s = version_summary(joined)
+
+    def totals(side: str, name: str) -> DataFrame:
+        rows = s.select("tag", period_year("ddate").alias("year"), F.col(f"{side}.sic").alias("sic"),
+                        F.col(f"{side}.value").alias("value"))
+        rows = classifier.classify(rows, "sic", "industry").withColumn(
+            "metric", F.explode(metric_of_tag("tag", catalogue)))
+        return rows.groupBy("year", "industry", "metric").agg(F.sum("value").alias(name))
+
+    both = totals("first", "first_value").join(totals("latest", "latest_value"),
+                                               ["year", "industry", "metric"], "full_outer")
+    diff = F.coalesce("latest_value", F.lit(0)) - F.coalesce("first_value", F.lit(0))
+    return both.select("year", "industry", "metric", "first_value", "latest_value",
+                       diff.cast("decimal(38,4)").alias("difference"))

@@ -436,3 +436,9 @@ def csv_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
 
 def industry_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return companies.industry_concentration(company_year_metrics(spark, folder))
+
+
+def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry totals from first-filed versus latest versions of each number."""
+    m = model(spark, folder)
+    return versions.restatement_impact(m.joined(), m.classifier, m.catalogue)
