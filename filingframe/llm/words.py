@@ -1,7 +1,7 @@
 """Hashes of words and word runs, computed for many texts at once in numpy.
 
-A word is a run of bytes other than ASCII white space. A-Z count as a-z. Texts
-become one byte array per batch, so no Python code runs per word.
+A word is a run of bytes other than ASCII white space, or of letters and digits
+only, as the caller chooses. A-Z count as a-z. Texts become one byte array per batch, so no Python code runs per word.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(_WHITE_SPACE)] = False
 
 
+#: Word bytes for :func:`word_hashes`: all but white space, or letters and digits only.
+ANY_TEXT = _IS_WORD
+LETTERS = _IS_WORD.copy()
+LETTERS[:128] = [chr(i).isalnum() for i in range(128)]
+
 _POWERS: dict[tuple[int, int], np.ndarray] = {}
 
 
@@ -57,14 +62,14 @@ def text_blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield block
 
 
-def word_hashes(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(block: list[bytes], kind: np.ndarray = ANY_TEXT) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text of a block.
 
     Returns the 64-bit hashes of all words in order, and each text's offsets in
     them: text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``.
     """
     data = np.frombuffer(b" " + b" ".join(block) + b" ", dtype=np.uint8)
-    inside = _IS_WORD[data]
+    inside = kind[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     text_ends = np.cumsum([len(text) + 1 for text in block])
