@@ -62,6 +62,18 @@ def text_blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield block
 
 
+def text_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any stretch of ``data`` follows.
+
+    The stretch from ``i`` to ``j`` has the hash ``(sums[j] - sums[i]) * inverse[i]``,
+    wherever it stands.
+    """
+    room = -(-(len(data) + 1) // _BLOCK) * _BLOCK
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[data] * _powers(_BASE, room)[: len(data)], out=sums[1:])
+    return sums, _powers(_INVERSE, room)
+
+
 def word_hashes(block: list[bytes], kind: np.ndarray = ANY_TEXT) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text of a block.
 
