@@ -5,8 +5,9 @@ Every byte covered by a 200-byte string that also starts anywhere else goes.
 1. Each text is thinned to anchors: 32-byte strings with the smallest hash of
    their surroundings. Any 200-byte string holds an anchor, and equal strings
    hold equal ones. Anchors that occur once rule out most text.
-2. The surroundings of each repeated anchor go to the shard of its hash, so all
-   copies of a long string meet in one shard.
+2. Anchors whose surroundings are equal lie inside longer copies, which are
+   thereby known. One example of each different surrounding goes to the shard of
+   the anchor's hash, so all variants of a long string meet in one shard.
 3. Each shard sorts its suffixes by Larsson-Sadakane refinement: groups with
    equal beginnings are split by the ranks of what follows, doubling the compared
    length, until groups agree on 200 bytes.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from filingframe.llm.tables import settled
 from filingframe.llm.words import mix, text_sums
@@ -43,8 +45,11 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc, worst: np.uint64) -
     return best(backward[: len(values)], forward[width - 1 : width - 1 + len(values)])
 
 
-def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of some texts: each one's text, place in it and hash."""
+def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The anchors of some texts: each one's text, hash and region (start, end and hash).
+
+    The region is where long strings that hold the anchor may lie.
+    """
     data = np.frombuffer(b"".join(texts) + bytes(ANCHOR), dtype=np.uint8)
     sums, inverse = text_sums(data)
     count = len(data) - ANCHOR
@@ -57,7 +62,10 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     reached = _sliding(lowest[::-1], _WINDOW, np.maximum, np.uint64(0))[::-1]
     places = np.flatnonzero((hashes == reached) & (hashes != _NONE))
     owners = np.searchsorted(ends, places, side="right")
-    return owners, places - np.concatenate([[0], ends])[owners], hashes[places]
+    begins = np.concatenate([[0], ends])[owners]
+    starts, stops = np.maximum(begins, places + ANCHOR - LENGTH), np.minimum(ends[owners], places + LENGTH)
+    regions = mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+    return owners, hashes[places], starts - begins, stops - begins, regions
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
@@ -77,22 +85,22 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch["node"].to_numpy()
         for first, block in _blocks(batch["text"].to_pylist()):
-            owners, places, hashes = find_anchors(block)
+            owners, hashes, starts, ends, regions = find_anchors(block)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(nodes[first + owners]), pa.array(places.astype(np.int32))],
-                names=["anchor", "node", "place"])
+                [pa.array(hashes.view(np.int64)), pa.array(regions.view(np.int64)), pa.array(nodes[first + owners]),
+                 pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
+                names=["anchor", "region", "node", "start", "end"])
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each repeated anchor in which a long string may hold it."""
     for batch in batches:
-        for node, text, anchors in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["anchors"].to_pylist(), strict=True):
+        for node, text, wanted in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["regions"].to_pylist(), strict=True):
             data = text.encode("utf-8", "surrogatepass")
-            starts = [max(0, a["place"] + ANCHOR - LENGTH) for a in anchors]
-            regions = [data[start : a["place"] + LENGTH] for start, a in zip(starts, anchors, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([a["anchor"] for a in anchors], pa.int64()), pa.array([node] * len(anchors), pa.int64()),
-                 pa.array(starts, pa.int64()), pa.array(regions, pa.binary())], names=["anchor", "node", "start", "region"])
+                [pa.array([r["anchor"] for r in wanted], pa.int64()), pa.array([node] * len(wanted), pa.int64()),
+                 pa.array([r["start"] for r in wanted], pa.int64()),
+                 pa.array([data[r["start"] : r["end"]] for r in wanted], pa.binary())],
+                names=["anchor", "node", "start", "region"])
 
 
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -186,17 +194,23 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("node"))
     long_texts = texts.where(F.octet_length("text") >= LENGTH).select("node", "text")
-    anchors = long_texts.mapInArrow(_anchor_rows, "anchor long, node long, place int")
-    spot = F.xxhash64("node", "place")
-    repeated = anchors.groupBy("anchor").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low <> high")
-    places = settled(anchors.join(repeated.select("anchor"), "anchor")
-                     .groupBy("node").agg(F.collect_set(F.struct("anchor", "place")).alias("anchors")))
-    regions = settled(long_texts.join(places, "node").dropDuplicates(["node"]).select("node", "text", "anchors")
-                      .mapInArrow(_cut_regions, "anchor long, node long, start long, region binary"))
-    size = regions.agg(F.sum(F.length("region"))).first()[0] or 0
+    anchors = long_texts.mapInArrow(_anchor_rows, "anchor long, region long, node long, start int, end int")
+    spot = F.struct("node", "start", "end")
+    regions = settled(anchors.groupBy("anchor", "region").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
+                      .withColumn("copied", F.col("first") != F.col("last"))
+                      .withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+                      .where("copied or variants > 1"))
+    whole = anchors.join(regions.where("copied").select("anchor", "region"), ["anchor", "region"]).where(
+        F.col("end") - F.col("start") >= LENGTH)
+    varied = (regions.where("variants > 1").select("anchor", "first.*").groupBy("node")
+              .agg(F.collect_list(F.struct("anchor", "start", "end")).alias("regions")))
+    cut = settled(long_texts.join(varied, "node").dropDuplicates(["node"]).select("node", "text", "regions")
+                  .mapInArrow(_cut_regions, "anchor long, node long, start long, region binary"))
+    size = cut.agg(F.sum(F.length("region"))).first()[0] or 0
     shard = F.pmod(F.col("anchor"), F.lit(size // SHARD_BYTES + 1))
-    runs = (regions.withColumn("shard", shard).groupBy("shard").applyInArrow(_repeated_runs, "node long, start long, end long")
-            .groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
+    partly = cut.withColumn("shard", shard).groupBy("shard").applyInArrow(_repeated_runs, "node long, start long, end long")
+    runs = (whole.selectExpr("node", "cast(start as long) start", "cast(end as long) end").unionByName(partly)
+            .groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
     copied = texts.groupBy("node").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     found = settled(runs.join(copied, "node", "full").select("node", "runs", F.col("copies").isNotNull().alias("copied")))
     return texts.join(found, "node", "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "runs").mapInArrow(
