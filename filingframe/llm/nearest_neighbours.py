@@ -29,6 +29,10 @@ LEAF_SIZE = 256
 #: vectors. Vectors without any clusters need this much for a recall of 0.9.
 SEARCHED_SHARE = 0.8
 MAX_SAMPLE_ROWS = 100_000
+#: Vectors that one task puts into leaves, so that a leaf's blocks are few.
+BLOCK_ROWS = 8192
+#: Queries whose nearest vectors a task holds before it passes them on.
+HELD_QUERIES = 50_000
 
 
 @dataclass
@@ -130,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_sampl
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each leaf that the batch touches, with the ids and vectors in it."""
-        for batch in batches:
+        for batch in batches:  # Spark's batches hold about as many rows as a task does
             ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
             leaves = forest.value.leaves_of(matrix).ravel()
             order = np.argsort(leaves, kind="stable")
@@ -152,20 +156,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_sampl
         return np.frombuffer(matrix.as_buffer(), dtype=np.float32 if kind == "float" else np.float64).astype(np.float64)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest of all leaves that this task sees, per query."""
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def found() -> pa.RecordBatch:
+            keys = np.repeat(np.array(list(best), dtype=np.int64), [len(ids) for ids, _ in best.values()])
+            ids, scores = (np.concatenate(x) for x in zip(*best.values(), strict=True))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, ids, scores)], names=["key", "vec_id", "score"])
+
         for batch in batches:
-            keys, nearest, scores = [], [], []
             for key, query, ids, matrix in zip(batch["key"].to_pylist(), _matrix(batch["embedding"]), batch["ids"], batch["matrix"], strict=True):
                 ids = np.frombuffer(ids.as_buffer(), dtype=np.int64)
                 distances = np.sqrt(((vectors_of(matrix).reshape(len(ids), -1) - query) ** 2).sum(axis=1))
-                best = np.lexsort([ids, distances])[: k + 1]
-                keys.append(np.full(len(best), key))
-                nearest.append(ids[best])
-                scores.append(distances[best])
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, nearest, scores)],
-                                                 names=["key", "vec_id", "score"])
-
-    blocks = distinct.select("vec_id", "embedding").mapInArrow(index, "leaf long, ids binary, matrix binary")
+                if key in best:
+                    ids, distances = np.concatenate([ids, best[key][0]]), np.concatenate([distances, best[key][1]])
+                ids, first = np.unique(ids, return_index=True)
+                nearest = np.argsort(distances[first], kind="stable")[: k + 1]
+                best[key] = ids[nearest], distances[first][nearest]
+            if len(best) > HELD_QUERIES:
+                yield found()
+                best.clear()
+        if best:
+            yield found()
+
+    parts = distinct.count() // BLOCK_ROWS + 1
+    blocks = distinct.select("vec_id", "embedding").repartition(parts).mapInArrow(index, "leaf long, ids binary, matrix binary")
     wanted = asked.dropDuplicates(["key"]).select("key", "embedding").mapInArrow(search, f"leaf long, key long, embedding array<{kind}>")
     candidates = wanted.join(blocks, "leaf").select("key", "embedding", "ids", "matrix").mapInArrow(
         rank, "key long, vec_id long, score double")
