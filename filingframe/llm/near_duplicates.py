@@ -84,14 +84,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 256)
             sets = list(shingle_sets(part["text"].to_pylist()))
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            keys: list[np.ndarray | None] = [None] * len(sets)
+            signatures: list[bytes | None] = [None] * len(sets)
             full = np.flatnonzero(sizes)
             if len(full):
-                for i, own in zip(full, _keys(_minima([sets[i] for i in full])), strict=True):
-                    keys[i] = own
+                for i, own in zip(full, _minima([sets[i] for i in full]), strict=True):
+                    signatures[i] = own.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["node"], pa.array(sizes), pa.array(keys, type=pa.list_(pa.int64()))],
-                names=["doc_id", "node", "n_shingles", "keys"])
+                [part["doc_id"], part["node"], pa.array(sizes), pa.array(signatures, type=pa.binary())],
+                names=["doc_id", "node", "n_shingles", "signature"])
+
+
+def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint16)
+        keys = _keys(signatures.reshape(batch.num_rows, -1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch["node"].to_numpy(), keys.shape[1])), pa.array(keys.ravel())], names=["node", "key"])
 
 
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +163,11 @@ def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     to_first = members.groupBy("key").agg(F.min("node").alias("a"))
     families = connected_components(members.join(to_first, "key").select("a", F.col("node").alias("b")))
-    sized = sets.join(families.withColumnRenamed("label", "family"), "node")
+    components = members.groupBy("node").agg(F.min("label").alias("label"))
+    sized = sets.join(families.withColumnRenamed("label", "family"), "node").join(components, "node")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
     dealt = settled(sized.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-                    .groupBy("family", "block").agg(F.collect_list(F.struct("node", "shingles")).alias("sets")))
+                    .groupBy("family", "block").agg(F.collect_list(F.struct("node", "label", "shingles")).alias("sets")))
     a = dealt.select("family", F.col("block").alias("a_block"), F.col("sets").alias("a_sets"))
     b = dealt.select("family", F.col("block").alias("b_block"), F.col("sets").alias("b_sets"))
     work = a.join(b, "family").where("a_block <= b_block").repartition("family", "a_block", "b_block")
@@ -166,9 +175,9 @@ def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def unpack(sets: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
-        nodes, shingles = sets.values.flatten()
-        return nodes.to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in shingles]
+    def unpack(sets: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        nodes, labels, shingles = sets.values.flatten()
+        return nodes.to_numpy(), labels.to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in shingles]
 
     def table(sets: list[np.ndarray], shared: np.ndarray) -> np.ndarray:
         out = np.zeros((len(sets), len(shared)), dtype=np.float32)
@@ -179,14 +188,14 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for a_sets, b_sets in zip(batch["a_sets"], batch["b_sets"], strict=True):
-            (a_nodes, a), (b_nodes, b) = unpack(a_sets), unpack(b_sets)
+            (a_nodes, a_labels, a), (b_nodes, b_labels, b) = unpack(a_sets), unpack(b_sets)
             shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
             counts = np.zeros((len(a), len(b)))
             for start in range(0, len(shared), 4096):
                 part = shared[start : start + 4096]
                 counts += table(a, part) @ table(b, part).T
             union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - counts
-            at_a, at_b = np.nonzero(100 * counts >= SIMILARITY_PERCENT * union)
+            at_a, at_b = np.nonzero((100 * counts >= SIMILARITY_PERCENT * union) & (a_labels[:, None] != b_labels))
             yield pa.RecordBatch.from_arrays([pa.array(a_nodes[at_a]), pa.array(b_nodes[at_b])], names=["a", "b"])
 
 
@@ -238,9 +247,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     table gives no rows.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("node"))
-    signed = settled(texts.mapInArrow(_sign, "doc_id long, node long, n_shingles long, keys array<long>"))
-    members = (signed.where("n_shingles > 0").dropDuplicates(["node"])
-               .select("node", F.explode("keys").alias("key")))
+    signed = settled(texts.mapInArrow(_sign, "doc_id long, node long, n_shingles long, signature binary"))
+    members = (signed.where("n_shingles > 0").groupBy("node").agg(F.min("signature").alias("signature"))
+               .mapInArrow(_member_rows, "node long, key long"))
     groups = _groups(members)
     pairs = settled(_candidates(groups))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
@@ -268,7 +277,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     components = smallest.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     answers = smallest.join(components, "label").select("node", "component_id")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return (signed.drop("keys").join(answers, "node", "left")
+    return (signed.drop("signature").join(answers, "node", "left")
             .select("doc_id", "node", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
