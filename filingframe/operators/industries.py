@@ -22,8 +22,9 @@ _RANGE = r"^([0-9]+)\s*-\s*([0-9]+)$"
 # Expanded lookups up to this many codes are broadcast (about 40 bytes a code);
 # wider range files fall back to a range join against the data's distinct codes.
 MAX_LOOKUP_CODES = 2_000_000
-# A range file longer than this is not a configuration file.
-MAX_RANGE_LINES = 100_000
+# Ranges up to this many are kept as a local relation and broadcast; a longer
+# table stays a DataFrame and is joined without a hint.
+MAX_BROADCAST_RANGES = 100_000
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -141,12 +142,14 @@ class IndustryClassifier:
 
     @classmethod
     def from_ranges(cls, ranges: DataFrame) -> "IndustryClassifier":
-        """Read the parsed range table once (at most ``MAX_RANGE_LINES`` rows,
-        the same bounded transfer a broadcast makes) and keep it as a local
-        relation, so later plans neither reparse the file nor rerun its checks."""
-        rows = ranges.limit(MAX_RANGE_LINES + 1).collect()
-        if len(rows) > MAX_RANGE_LINES:
-            raise ValueError(f"industry range table has more than {MAX_RANGE_LINES} ranges")
+        """Read the parsed range table once and, up to ``MAX_BROADCAST_RANGES`` rows,
+        keep it as a local relation, so later plans neither reparse the file nor
+        rerun its checks."""
+        rows = ranges.limit(MAX_BROADCAST_RANGES + 1).collect()
+        if len(rows) > MAX_BROADCAST_RANGES:
+            size = F.sum(F.greatest(F.col("sic_hi").cast("long") - F.col("sic_lo") + 1, F.lit(0)))
+            width, count = ranges.agg(size, F.count(F.lit(1))).first()
+            return cls(ranges, width, count)
         local = ranges.sparkSession.createDataFrame(rows, ranges.schema)
         width = sum(int(r["sic_hi"]) - int(r["sic_lo"]) + 1 for r in rows)
         return cls(local, width, len(rows))
@@ -164,7 +167,7 @@ class IndustryClassifier:
         if self.broadcastable:
             return expanded_lookup(self.ranges)
         distinct = codes.select(F.col(codes.columns[0]).alias("code")).where("code is not null").distinct()
-        r = F.broadcast(self.ranges)
+        r = F.broadcast(self.ranges) if self.range_count <= MAX_BROADCAST_RANGES else self.ranges
         return (distinct.join(r, (F.col("code") >= F.col("sic_lo")) & (F.col("code") <= F.col("sic_hi")))
                 .groupBy("code").agg(F.min(F.struct("priority", "industry")).alias("p"))
                 .select("code", F.col("p.industry").alias("industry"), F.col("p.priority").alias("priority")))

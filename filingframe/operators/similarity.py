@@ -7,9 +7,17 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingframe.session import checkpoint_root
+
 PEER_DIMS = ["roa", "roe", "equity_ratio"]
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The rows, written once to the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _cells(df: DataFrame, h: float, prefix: str = "c") -> DataFrame:
     return df.select("*", *[F.floor(F.col(d) / F.lit(h)).cast("long").alias(f"{prefix}{i}")
                             for i, d in enumerate(PEER_DIMS)])
@@ -33,13 +41,13 @@ def peer_companies(points: DataFrame, k: int = 5, start_cell: float = 1e-3, grow
     for d in PEER_DIMS:
         complete = complete & F.col(d).isNotNull()
     pts = points.select("cik", "year", "industry", *PEER_DIMS).where(complete)
-    pts = pts.checkpoint()
+    pts = pts.transform(_written)
     # Peers available per point: all points of the year with another cik.
     per_year = pts.groupBy("year").agg(F.count(F.lit(1)).alias("n_year"))
     per_cik = pts.groupBy("year", "cik").agg(F.count(F.lit(1)).alias("n_cik"))
     todo = (pts.join(per_year, "year").join(per_cik, ["year", "cik"])
             .withColumn("available", F.col("n_year") - F.col("n_cik")).drop("n_year", "n_cik"))
-    todo = todo.where(F.col("available") > 0).checkpoint()
+    todo = todo.where(F.col("available") > 0).transform(_written)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(PEER_DIMS))]
     found: list[DataFrame] = []
     h = start_cell
@@ -65,9 +73,9 @@ def peer_companies(points: DataFrame, k: int = 5, start_cell: float = 1e-3, grow
         done = counted.where((F.col("within") >= k) | (F.col("within") >= F.col("available")))
         ranked = done.withColumn("r", F.row_number().over(
             Window.partitionBy(*key).orderBy("distance", "peer_cik", "peer_industry"))).where(F.col("r") <= k)
-        ranked = ranked.select(*key, "peer_cik", "peer_industry", "distance").checkpoint()
+        ranked = ranked.select(*key, "peer_cik", "peer_industry", "distance").transform(_written)
         found.append(ranked)
-        todo = todo.join(ranked.select(*key).distinct(), key, "left_anti").checkpoint()
+        todo = todo.join(ranked.select(*key).distinct(), key, "left_anti").transform(_written)
         h *= growth
     else:
         # Points still open after the last level (extreme ratios) are compared
@@ -116,7 +124,7 @@ def company_clusters(metrics_with_ratios: DataFrame, k: int = 8, seed: int = 42,
     from pyspark.ml.functions import array_to_vector
 
     # Iterative fitting rereads its input, so the features are materialised once.
-    df = profile_features(metrics_with_ratios).withColumn("raw", array_to_vector("features_arr")).checkpoint()
+    df = profile_features(metrics_with_ratios).withColumn("raw", array_to_vector("features_arr")).transform(_written)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(df).transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
     out = model.transform(scaled)
@@ -147,20 +155,16 @@ def filing_features(facts: DataFrame, filings: DataFrame, num_features: int = 1
     return VectorAssembler(inputCols=["tag_counts", *dense], outputCol="features").transform(hashed)
 
 
-def predict_industry(labelled: DataFrame, unlabelled: DataFrame, seed: int = 42):
-    """Train a multinomial logistic regression on filings with an industry and
-    predict the others; returns (predictions, held-out accuracy)."""
+def predict_industry(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Train a multinomial logistic regression on all filings with an industry
+    and predict the others' ``predicted_industry``."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StringIndexer, IndexToString
 
-    labelled = labelled.checkpoint()
+    labelled = labelled.transform(_written)
     indexer = StringIndexer(inputCol="industry", outputCol="label", handleInvalid="skip").fit(labelled)
     data = indexer.transform(labelled)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = lr.fit(train)
-    scored = model.transform(test)
-    accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    model = lr.fit(data)
     back = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=indexer.labels)
-    predictions = back.transform(model.transform(unlabelled))
-    return predictions, accuracy
+    return back.transform(model.transform(unlabelled))

@@ -331,7 +331,7 @@ def sic_imputation(spark: SparkSession, folder: str) -> DataFrame:
     feats = filing_features(facts, subs)
     labelled = m.classifier.classify(feats.where(F.col("code").isNotNull()), "code", "industry")
     unlabelled = feats.where(F.col("code").isNull())
-    predictions, _ = predict_industry(labelled, unlabelled)
+    predictions = predict_industry(labelled, unlabelled)
     return predictions.select("quarter", "adsh", "cik", "form", "predicted_industry",
                               vector_to_array("probability").alias("_p")) \
         .select("quarter", "adsh", "cik", "form", "predicted_industry",

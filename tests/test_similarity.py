@@ -80,29 +80,32 @@ def test_approx_roa_quantiles_rank_error(spark, sf001):
             assert any(abs(p - target) <= tol for p in positions), (r.year, r.industry, q)
 
 
-def test_clusters_cover_every_company_year(spark, sf001):
-    clusters = queries.company_clusters(spark, sf001, k=4)
-    metrics = queries.company_year_metrics(spark, sf001)
-    assert clusters.count() == metrics.count()
-    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
+def test_clusters_recover_planted_groups(spark):
+    from filingframe.operators.similarity import company_clusters
 
+    # Made-up companies of three sizes, far apart on every figure.
+    rows = [(i, "2020", "A", *[float(10 ** (3 * (i % 3) + 1) + i)] * 4, 0.1 * (i % 3), 0.2 * (i % 3), 0.3 * (i % 3), 0.1)
+            for i in range(60)]
+    names = ["profits", "assets", "stockholders_equity", "capital_expenditures", "roa", "roe", "equity_ratio", "capex_ratio"]
+    df = spark.createDataFrame(rows, "cik long, year string, industry string, " + ", ".join(f"{n} double" for n in names))
+    found = {r.cik: r.cluster for r in company_clusters(df, k=3).collect()}
+    assert len(found) == 60
+    groups = [{found[i] for i in range(60) if i % 3 == g} for g in range(3)]
+    assert [len(g) for g in groups] == [1, 1, 1] and len(set.union(*groups)) == 3
 
-def test_industry_prediction_reports_held_out_accuracy(spark, sf001):
+
+def test_industry_prediction_beats_the_most_common_industry(spark):
     from filingframe.operators.similarity import filing_features, predict_industry
-    from filingframe.functions import industry_code
-    m = queries.model(spark, sf001)
-    from filingframe.operators.filings import clean_facts
-    facts = clean_facts(m.num).select("quarter", "adsh", "tag", "value")
-    subs = m.sub.dropDuplicates(["quarter", "adsh"]).select("quarter", "adsh", "cik", "form",
-                                                             industry_code("sic").alias("code"))
-    feats = filing_features(facts, subs)
-    labelled = m.classifier.classify(feats.where("code is not null"), "code", "industry")
-    predictions, accuracy = predict_industry(labelled, feats.where("code is null"))
-    assert 0.0 <= accuracy <= 1.0
-    out = queries.sic_imputation(spark, sf001)
-    unlabelled = subs.where("code is null").join(facts.select("quarter", "adsh").distinct(), ["quarter", "adsh"])
-    assert out.count() == unlabelled.count()
-    assert out.where("predicted_industry is null").count() == 0
+
+    # Made-up filings whose tags tell their industry; half of them are kept unlabelled.
+    industry = lambda i: ("Banks", "Mines", "Shops")[i % 3]
+    facts = [("2020_Q1", f"a{i}", f"{industry(i)}Tag{i % 4}", 5.0) for i in range(120)]
+    filings = [("2020_Q1", f"a{i}", industry(i), i) for i in range(120)]
+    features = filing_features(spark.createDataFrame(facts, "quarter string, adsh string, tag string, value double"),
+                               spark.createDataFrame(filings, "quarter string, adsh string, industry string, n int"))
+    held = predict_industry(features.where("n < 60"), features.where("n >= 60").withColumnRenamed("industry", "truth")).collect()
+    assert len(held) == 60
+    assert sum(r.truth == r.predicted_industry for r in held) > 50
 
 
 def test_peers_resolve_points_beyond_the_last_level(spark):

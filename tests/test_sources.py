@@ -132,6 +132,50 @@ def test_archives_give_the_text_rows(spark, tmp_path):
     assert (r.quarter, r.adsh, r.value, r.segments) == ("2020_Q1", "a1", Decimal("100.5000"), None)
 
 
+def test_archives_and_text_agree_on_damaged_lines(spark, tmp_path):
+    """Made-up rows with stray quotes and missing fields lose no line in either reader."""
+    head = "\t".join(NUM_B)
+    fill = lambda **changed: "\t".join((ROW1 | changed).get(c, "") for c in NUM_B)
+    lines = [fill(adsh="a1"), fill(adsh="a2", **{NUM_B[-1]: '"open'}), fill(adsh="a3", **{NUM_B[len(NUM_B) // 2]: '"open'}),
+             "\t".join(fill(adsh="a4").split("\t")[:3]), "", fill(adsh="a5")]
+    body = head + "\n" + "\n".join(lines) + "\n"
+    subs = "adsh\tcik\tname\tsic\tform\tperiod\tfiled\tprevrpt\na1\t7\tX \t0100\t10-K\t20191231\t20200201\t0\n"
+    for name in ("zips", "raw/2020_Q1"):
+        (tmp_path / name).mkdir(parents=True)
+    _zip(tmp_path / "zips/2020q1.zip", {"num.txt": body, "sub.txt": subs})
+    (tmp_path / "raw/2020_Q1/num.txt").write_text(body)
+    (tmp_path / "raw/2020_Q1/sub.txt").write_text(subs)
+    for zipped, plain in ((archives.scan_archive_facts, text.scan_facts), (archives.scan_archive_filings, text.scan_filings)):
+        a, b = zipped(spark, str(tmp_path / "zips")), plain(spark, str(tmp_path / "raw"))
+        key = lambda r: str(r)
+        assert sorted(a.select(*b.columns).collect(), key=key) == sorted(b.collect(), key=key)
+    assert archives.scan_archive_facts(spark, str(tmp_path / "zips")).count() == 5
+    label = archives.quarter_labels(spark, str(tmp_path / "zips")).collect()
+    assert [tuple(r) for r in label] == [("2020q1.zip", "2020_Q1", 5, 1)]
+
+
+def test_text_and_archives_open_through_sparks_file_systems(spark, tmp_path):
+    folder = tmp_path / "raw/2020_Q1"
+    folder.mkdir(parents=True)
+    line = "\t".join(ROW1.get(c, "") for c in NUM_B)
+    (folder / "num.txt").write_text("\t".join(NUM_B) + "\n" + line + "\n")
+    (tmp_path / "zips").mkdir()
+    _zip(tmp_path / "zips/2020q1.zip", {"num.txt": "\t".join(NUM_B) + "\n" + line + "\n"})
+    # A mount that only Hadoop's file systems know.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made.link./in", f"file://{tmp_path}")
+    assert text.scan_facts(spark, "viewfs://made/in/raw").count() == 1
+    assert archives.scan_archive_facts(spark, "viewfs://made/in/zips").count() == 1
+
+
+def test_truncated_archive_is_named(spark, tmp_path):
+    (tmp_path / "zips").mkdir()
+    _zip(tmp_path / "zips/2020q3.zip", {"num.txt": "\t".join(NUM_B) + "\n"})
+    whole = (tmp_path / "zips/2020q3.zip").read_bytes()
+    (tmp_path / "zips/2020q3.zip").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="corrupt archive .*2020q3.zip"):
+        archives.scan_archive_facts(spark, str(tmp_path / "zips")).collect()
+
+
 def test_corrupt_archive_is_named(spark, tmp_path):
     folder = tmp_path / "zips"
     folder.mkdir()
