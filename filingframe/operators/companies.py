@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingframe.functions import industry_code, period_date
+from filingframe.functions.columns import real_date
+from filingframe.operators.filings import clean_facts
 from filingframe.operators.industries import IndustryClassifier
 from filingframe.operators.metrics import _pivot_metrics, year_over_year
+from filingframe.schemas import ANNUAL_FORM
 
 
 def company_year_metrics(labelled: DataFrame) -> DataFrame:
@@ -203,3 +206,43 @@ def industry_concentration(metrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("companies"),
         F.sum(F.col("share") * F.col("share")).alias("hhi"),
         F.max("share").alias("top_share"))
+
+
+def filing_calendar(sub: DataFrame) -> DataFrame:
+    """Each company's usual filing month of annual reports, and the reports filed in other months.
+
+    A report counts once however often its row repeats. On a tie the earlier
+    month is the usual one. Reports without a real filing date are left out.
+    """
+    reports = (sub.where(F.col("form") == ANNUAL_FORM).select("cik", "adsh", F.month(real_date("filed")).alias("month"))
+               .where("month is not null").groupBy("cik", "adsh").agg(F.min("month").alias("month")))
+    months = reports.groupBy("cik", "month").agg(F.count(F.lit(1)).alias("n"), F.collect_list("adsh").alias("reports"))
+    companies = months.groupBy("cik").agg(
+        F.min(F.struct(-F.col("n"), "month"))["month"].alias("usual_month"), F.sum("n").alias("filings"),
+        F.collect_list(F.struct("month", "reports")).alias("months"))
+    off = F.filter("months", lambda m: m["month"] != F.col("usual_month"))
+    return companies.select("cik", "usual_month", "filings",
+                            F.array_sort(F.flatten(F.transform(off, lambda m: m["reports"]))).alias("off_calendar"))
+
+
+def company_quarters(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """Single-quarter values, reported or worked out from longer periods.
+
+    A quarter that is only part of a half-year, nine-month or annual figure is
+    that figure less the one a quarter shorter that ends three months earlier.
+    """
+    facts = clean_facts(num, durations=(1, 2, 3, 4)).where(real_date("ddate").isNotNull())
+    filings = sub.where((F.col("prevrpt") == 0) & F.col("form").isin("10-K", "10-Q")).select("quarter", "adsh", "cik", "filed")
+    latest = [F.max(F.when(F.col("qtrs") == n, F.struct("filed", "adsh", "value")))["value"].alias(f"v{n}") for n in range(1, 5)]
+    values = facts.join(filings, ["quarter", "adsh"]).groupBy("cik", "tag", "ddate").agg(*latest)
+    end = real_date("ddate")
+    earlier = F.add_months(end, -3)
+    earlier = F.when(end == F.last_day(end), F.last_day(earlier)).otherwise(earlier)
+    values = values.withColumn("earlier", F.date_format(earlier, "yyyyMMdd").cast("int"))
+    before = values.select(F.col("cik").alias("b_cik"), F.col("tag").alias("b_tag"), F.col("ddate").alias("b_ddate"),
+                           *[F.col(f"v{n}").alias(f"b{n}") for n in range(1, 4)])
+    same = F.col("cik").eqNullSafe(F.col("b_cik")) & (F.col("tag") == F.col("b_tag")) & (F.col("earlier") == F.col("b_ddate"))
+    derived = F.coalesce(*[F.col(f"v{n}") - F.col(f"b{n - 1}") for n in range(2, 5)])
+    return values.join(before, same, "left").select(
+        "cik", "tag", "ddate", F.coalesce(F.col("v1").cast("decimal(29,4)"), derived).cast("decimal(29,4)").alias("value"),
+        F.when(F.col("v1").isNotNull(), "reported").otherwise("derived").alias("source")).where("value is not null")

@@ -226,6 +226,17 @@ def scale_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return companies.scale_outliers(company_panel(spark, folder))
 
 
+def company_filing_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual filing month of each company's annual reports, and the reports that break it."""
+    return companies.filing_calendar(model(spark, folder).sub)
+
+
+def company_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's values by single quarter, reported or derived."""
+    m = model(spark, folder)
+    return companies.company_quarters(m.num, m.sub)
+
+
 def company_dimension(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Current record per company, kept by upserting filings into a company table keyed by cik."""
     from filingframe.streaming.upsert import company_table, upsert_companies
