@@ -4,13 +4,19 @@ Every byte covered by a 200-byte string that also starts anywhere else goes.
 
 1. Each text is thinned to anchors: 32-byte strings with the smallest hash of
    their surroundings. Any 200-byte string holds an anchor, and equal strings
-   hold equal ones. Anchors that occur once rule out most text.
-2. Anchors whose surroundings are equal lie inside longer copies, which are
-   thereby known. One example of each different surrounding goes to the shard of
-   the anchor's hash, so all variants of a long string meet in one shard.
-3. Each shard sorts its suffixes by Larsson-Sadakane refinement: groups with
-   equal beginnings are split by the ranks of what follows, doubling the compared
-   length, until groups agree on 200 bytes.
+   hold equal ones at the same place.
+2. Such a string reaches at least 84 bytes to the left or to the right of its
+   anchor. Each anchor thus joins two groups, by its text up to 84 bytes on
+   either side. Groups of one rule out most text.
+3. Places of a group whose wider surroundings are equal lie inside longer
+   copies, which are thereby known. One example of each different surrounding
+   goes on.
+4. Small groups go to shards. Each shard sorts its suffixes by Larsson-Sadakane
+   refinement: suffixes with equal beginnings are split by the ranks of what
+   follows, doubling the compared length, until they agree on 200 bytes.
+5. Groups too large for one shard are split by longer common text, and steps 3
+   and 4 repeat. After seven splits the common text is the whole 200-byte string,
+   so no group stays large.
 """
 
 from __future__ import annotations
@@ -21,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from filingframe.llm.tables import settled
 from filingframe.llm.words import mix, text_sums
@@ -31,6 +36,10 @@ ANCHOR = 32
 _WINDOW = LENGTH - ANCHOR + 1
 #: Bytes that a shard sorts at once, on average.
 SHARD_BYTES = 2 << 20
+#: Different surroundings in a group that one shard may sort.
+LARGE_GROUP = 1000
+#: A group's strings start at most this far apart, counted from the anchor.
+SPREAD = (LENGTH - ANCHOR) // 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -45,10 +54,12 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc, worst: np.uint64) -
     return best(backward[: len(values)], forward[width - 1 : width - 1 + len(values)])
 
 
-def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The anchors of some texts: each one's text, hash and region (start, end and hash).
+def find_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
+    """The groups that the anchors of some texts join, two for each anchor at most.
 
-    The region is where long strings that hold the anchor may lie.
+    ``low`` is where the group's first string starts, counted from the anchor at
+    ``at``. ``key`` is the hash of what all its strings share, and ``region`` that of
+    all the text they cover, from ``start`` to ``end``. ``text`` numbers the texts.
     """
     data = np.frombuffer(b"".join(texts) + bytes(ANCHOR), dtype=np.uint8)
     sums, inverse = text_sums(data)
@@ -60,12 +71,22 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     lowest = _sliding(hashes, _WINDOW, np.minimum, _NONE)
     # A string is an anchor if it is the lowest of some window that holds it.
     reached = _sliding(lowest[::-1], _WINDOW, np.maximum, np.uint64(0))[::-1]
-    places = np.flatnonzero((hashes == reached) & (hashes != _NONE))
-    owners = np.searchsorted(ends, places, side="right")
+    anchors = np.flatnonzero((hashes == reached) & (hashes != _NONE))
+    owners = np.searchsorted(ends, anchors, side="right")
     begins = np.concatenate([[0], ends])[owners]
-    starts, stops = np.maximum(begins, places + ANCHOR - LENGTH), np.minimum(ends[owners], places + LENGTH)
-    regions = mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
-    return owners, hashes[places], starts - begins, stops - begins, regions
+
+    def stretch(starts: np.ndarray, stops: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+        return mix((sums[stops] - sums[starts]) * inverse[starts] + np.asarray(salt).astype(np.uint64)).view(np.int64)
+
+    parts = []
+    for low in (-2 * SPREAD, -SPREAD):
+        whole = (anchors + low + SPREAD >= begins) & (anchors + low + LENGTH <= ends[owners])
+        at, text, begin = anchors[whole], owners[whole], begins[whole]
+        starts, stops = np.maximum(begin, at + low), np.minimum(ends[text], at + low + SPREAD + LENGTH)
+        parts.append({
+            "key": stretch(at + low + SPREAD, at + low + LENGTH, -low), "region": stretch(starts, stops, (stops - starts) * LENGTH * 2 + at - starts),
+            "text": text, "at": at - begin, "low": np.full(len(at), low), "start": starts - begin, "end": stops - begin})
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
@@ -85,22 +106,22 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch["node"].to_numpy()
         for first, block in _blocks(batch["text"].to_pylist()):
-            owners, hashes, starts, ends, regions = find_anchors(block)
+            found = find_anchors(block)
+            places = [pa.array(found[name].astype(np.int32)) for name in ("at", "low", "start", "end")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(regions.view(np.int64)), pa.array(nodes[first + owners]),
-                 pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
-                names=["anchor", "region", "node", "start", "end"])
+                [pa.array(found["key"]), pa.array(found["region"]), pa.array(nodes[first + found["text"]]), *places],
+                names=["key", "region", "node", "at", "low", "start", "end"])
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for node, text, wanted in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["regions"].to_pylist(), strict=True):
-            data = text.encode("utf-8", "surrogatepass")
+        for node, text, wanted in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), batch["regions"], strict=True):
+            data, fields = text.encode("utf-8", "surrogatepass"), wanted.values
+            names = ["key", "variants", "at", "low", "start", "end"]
+            regions = [data[start:end] for start, end in zip(fields.field("start").to_pylist(), fields.field("end").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r["anchor"] for r in wanted], pa.int64()), pa.array([node] * len(wanted), pa.int64()),
-                 pa.array([r["start"] for r in wanted], pa.int64()),
-                 pa.array([data[r["start"] : r["end"]] for r in wanted], pa.binary())],
-                names=["anchor", "node", "start", "region"])
+                [*map(fields.field, names), pa.array([node] * len(regions), pa.int64()), pa.array(regions, pa.binary())],
+                names=[*names, "node", "bytes"])
 
 
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -113,7 +134,7 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     keys = np.zeros(len(data), dtype=np.uint64)
     for i in range(8):
         keys = keys << np.uint64(8) | padded[i : i + len(data)]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranks = np.zeros(len(data) + length, dtype=np.int64)
     ranks[len(data) :] = -1
     same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
@@ -123,7 +144,7 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     while known < length and len(unsorted):
         step = min(known, length - known)
         own, following = ranks[unsorted], ranks[unsorted + step]
-        within = np.lexsort([following, own])
+        within = np.argsort(own << 32 | (following + 1))
         unsorted, own, following = unsorted[within], own[within], following[within]
         new_group = np.concatenate([[True], own[1:] != own[:-1]])
         new_part = new_group | np.concatenate([[True], following[1:] != following[:-1]])
@@ -138,28 +159,26 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 def _repeated_runs(shard: pa.Table) -> pa.Table:
     """Runs of a shard's long strings that start at two places or more."""
-    regions = shard["region"].to_pylist()
+    regions = shard["bytes"].to_pylist()
     sizes = np.array([len(r) for r in regions])
     ranks = prefix_ranks(np.frombuffer(b"".join(regions), dtype=np.uint8), LENGTH)
     windows = np.maximum(sizes - LENGTH + 1, 0)
     owners = np.repeat(np.arange(len(regions)), windows)
     inner = np.arange(len(owners)) - np.repeat(np.cumsum(windows) - windows, windows)
     ranks = ranks[np.repeat(np.cumsum(sizes) - sizes, windows) + inner]
-    nodes, places = shard["node"].to_numpy()[owners], shard["start"].to_numpy()[owners] + inner
-    order = np.lexsort([places, nodes, ranks])
-    ranks, nodes, places = ranks[order], nodes[order], places[order]
-    if not len(order):
-        return pa.table({"node": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "end": pa.array([], pa.int64())})
-    new_group = np.concatenate([[True], ranks[1:] != ranks[:-1]])
-    new_place = new_group | np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (places[1:] != places[:-1])])
-    group = np.cumsum(new_group) - 1
-    repeated = (np.bincount(group, new_place)[group] > 1) & new_place
-    nodes, places = nodes[repeated], places[repeated]
-    order = np.lexsort([places, nodes])
-    nodes, places = nodes[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (places[1:] > places[:-1] + LENGTH)]))[: len(nodes)]
-    last = np.concatenate([first[1:], [len(nodes)]])[: len(first)] - 1
-    return pa.table({"node": nodes[first], "start": places[first], "end": places[last] + LENGTH})
+    nodes, numbers = np.unique(shard["node"].to_numpy(), return_inverse=True)
+    places = numbers[owners] << 32 | (shard["start"].to_numpy()[owners] + inner)
+    order = np.argsort(ranks)
+    ranks, places = ranks[order], places[order]
+    groups = np.flatnonzero(np.diff(ranks, prepend=-1))
+    if len(groups):
+        repeated = np.minimum.reduceat(places, groups) != np.maximum.reduceat(places, groups)
+        places = np.unique(places[np.repeat(repeated, np.diff(groups, append=len(ranks)))])
+    # Places in different texts are always further apart than a string is long.
+    first = np.diff(places, prepend=-LENGTH - 1) > LENGTH
+    last = np.concatenate([first[1:], [True]])[: len(places)]
+    offsets = places & 0xFFFFFFFF
+    return pa.table({"node": nodes[places[first] >> 32], "start": offsets[first], "end": offsets[last] + LENGTH})
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,6 +202,32 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _compare_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of text that whole equal regions repeat, and one example of each region of groups that have several."""
+    kept = [c for c in members.columns if c not in ("key", "region")]
+    regions = settled(members.groupBy("key", "region").agg(
+        F.min(F.struct("node", "at", *[c for c in kept if c not in ("node", "at")])).alias("first"),
+        F.max(F.struct("node", "at")).alias("last")))
+    copied = regions.where("first.node <> last.node or first.at <> last.at").select("key", "region")
+    groups = regions.groupBy("key").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+    return (members.join(copied, ["key", "region"]).select("node", "start", "end"),
+            regions.join(groups, "key").select("key", "variants", "first.*"))
+
+
+def _split_groups(examples: DataFrame, spread: int) -> DataFrame:
+    """Deal each large group's examples to smaller ones, whose strings start at most ``spread // 2`` apart."""
+    half = spread // 2
+    rows = examples.withColumn("begin", F.col("start")).withColumn("low", F.explode(F.array("low", F.col("low") + spread - half)))
+    first = F.col("at") + F.col("low")
+    part = lambda start, end: F.substring("bytes", start - F.col("begin") + 1, end - start)
+    rows = rows.where((first + half >= F.col("begin")) & (first + LENGTH <= F.col("end")))
+    rows = rows.withColumns({"start": F.greatest(first, "begin"), "end": F.least(first + half + LENGTH, "end"),
+                             "key": F.xxhash64("key", "low", part(first + half, first + LENGTH))})
+    rows = rows.withColumn("bytes", part(F.col("start"), F.col("end")))
+    region = F.xxhash64("bytes", F.col("at") - F.col("start"))
+    return settled(rows.select("key", region.alias("region"), "node", "at", "low", "start", "end", "bytes"))
+
+
 def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """Cut every repeated 200-byte string out of all texts.
 
@@ -194,22 +239,26 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("node"))
     long_texts = texts.where(F.octet_length("text") >= LENGTH).select("node", "text")
-    anchors = long_texts.mapInArrow(_anchor_rows, "anchor long, region long, node long, start int, end int")
-    spot = F.struct("node", "start", "end")
-    regions = settled(anchors.groupBy("anchor", "region").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
-                      .withColumn("copied", F.col("first") != F.col("last"))
-                      .withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-                      .where("copied or variants > 1"))
-    whole = anchors.join(regions.where("copied").select("anchor", "region"), ["anchor", "region"]).where(
-        F.col("end") - F.col("start") >= LENGTH)
-    varied = (regions.where("variants > 1").select("anchor", "first.*").groupBy("node")
-              .agg(F.collect_list(F.struct("anchor", "start", "end")).alias("regions")))
-    cut = settled(long_texts.join(varied, "node").dropDuplicates(["node"]).select("node", "text", "regions")
-                  .mapInArrow(_cut_regions, "anchor long, node long, start long, region binary"))
-    size = cut.agg(F.sum(F.length("region"))).first()[0] or 0
-    shard = F.pmod(F.col("anchor"), F.lit(size // SHARD_BYTES + 1))
-    partly = cut.withColumn("shard", shard).groupBy("shard").applyInArrow(_repeated_runs, "node long, start long, end long")
-    runs = (whole.selectExpr("node", "cast(start as long) start", "cast(end as long) end").unionByName(partly)
+    anchors = long_texts.mapInArrow(_anchor_rows, "key long, region long, node long, at int, low int, start int, end int")
+    place = F.xxhash64("node", "at")
+    shared = anchors.groupBy("key").agg(F.min(place).alias("low_place"), F.max(place).alias("high_place")).where("low_place <> high_place")
+    runs, examples = _compare_regions(settled(anchors.join(shared.select("key"), "key")))
+    wanted = examples.groupBy("node").agg(F.collect_list(F.struct("key", "variants", "at", "low", "start", "end")).alias("regions"))
+    examples = settled(long_texts.join(wanted, "node").dropDuplicates(["node"]).select("node", "text", "regions").mapInArrow(
+        _cut_regions, "key long, variants long, at int, low int, start int, end int, node long, bytes binary"))
+
+    columns, spread = ["key", "node", "start", "bytes"], SPREAD
+    small, large = examples.where(F.col("variants") <= LARGE_GROUP).select(columns), examples.where(F.col("variants") > LARGE_GROUP)
+    while large.take(1):
+        more_runs, examples = _compare_regions(_split_groups(large, spread))
+        runs, examples, spread = runs.unionByName(more_runs), settled(examples), spread // 2
+        small = small.unionByName(examples.where(F.col("variants") <= LARGE_GROUP).select(columns))
+        large = examples.where(F.col("variants") > LARGE_GROUP)
+
+    size = small.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    shard = F.pmod(F.col("key"), F.lit(size // SHARD_BYTES + 1))
+    sorted_runs = small.withColumn("shard", shard).groupBy("shard").applyInArrow(_repeated_runs, "node long, start long, end long")
+    runs = (runs.selectExpr("node", "cast(start as long) start", "cast(end as long) end").unionByName(sorted_runs)
             .groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
     copied = texts.groupBy("node").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     found = settled(runs.join(copied, "node", "full").select("node", "runs", F.col("copies").isNotNull().alias("copied")))

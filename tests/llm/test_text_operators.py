@@ -81,9 +81,12 @@ def test_blocks_of_sets_give_the_links_between_components(spark):
     assert {r.a for r in links} | {r.b for r in links} == set(range(12))
 
 
-def test_repeated_text_matches_brute_force(spark):
+@pytest.mark.parametrize("large_group", [1, 1000])
+def test_repeated_text_matches_brute_force(spark, monkeypatch, large_group):
+    monkeypatch.setattr(repeated_text, "LARGE_GROUP", large_group)
     shared = prose(5, 60)
     texts = [None, "", "a" * 700, "b" * 199, prose(1, 300), prose(1, 300), f"x {shared} y", f"ü {shared[:260]} z", f"{shared}{shared}", "é" * 300]
+    texts += [f"{prose(i + 20, 9)} {shared[i:205 + 3 * i]} {prose(i + 40, 9)}" for i in range(12)]
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
     for row in repeated_text.remove_repeated_text(documents(spark, texts)).collect():
