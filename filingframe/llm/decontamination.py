@@ -3,21 +3,17 @@
 Texts are compared as lower-cased words of letters and digits. A document leaks
 an item if some stretch of it is within one word edit per five item words.
 
-Every window as long as an item is looked up by locality-sensitive hashing: a
-random walk over the window's words (the CGK embedding) turns edit distance
-into Hamming distance, and a few sampled places of the walk are the key. Many
-walks with keys of their own bring a changed copy and its item together. The
-candidates are then confirmed by their exact edit distance.
-
-An edit spoils at most two word pairs, so a window with too few word pairs of
-any item cannot match and is not walked.
+An item is cut into one piece more than the edits it may have. Each edit spoils
+at most one piece, so every copy holds a piece unchanged, and looking up the
+pieces misses none. An edit also spoils at most two word pairs, so a stretch with
+too few word pairs of any item is passed over. The others are confirmed by their
+exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +26,11 @@ from filingframe.llm.words import LETTERS, mix, text_blocks, word_hashes
 WORDS_PER_EDIT = 5
 #: Shorter items could match by chance and are not looked for.
 SHORTEST_ITEM = 5
-WALKS = 32
-SAMPLED_PLACES = 4
 #: Items that one pass over the documents looks for. More items take more passes.
 ITEMS_PER_PASS = 100_000
-_PAIR_BITS = 24
+_HASH_BITS = 24
+#: Places compared at a time, which bounds the memory.
+_BATCH = 1 << 20
 
 LEAKS = ArrayType(StructType([
     StructField("item_id", LongType()), StructField("word", IntegerType(), False),
@@ -46,97 +42,110 @@ def _words(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word_hashes(block, LETTERS)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return ((words[:-1] * np.uint64(3) + words[1:]) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _PAIR_BITS)
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words along the first axis."""
+    count = max(0, len(words) - size + 1)
+    runs = words[:count]
+    for i in range(1, size):
+        runs = runs * np.uint64(3) + words[i : i + count]
+    return runs * np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, length: int, walk: int) -> np.ndarray:
-    """Keys of the windows that begin at ``starts``: values that the walk meets at its sampled places."""
-    steps = max(SAMPLED_PLACES, length + length // 2)
-    random = np.random.default_rng([length, walk])
-    places = set(random.choice(steps, SAMPLED_PLACES, replace=False).tolist())
-    factors = random.integers(0, 1 << 63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    at, keys = starts.copy(), np.full(len(starts), np.uint64(walk + 1))
-    for step in range(max(places) + 1):
-        seen = words[np.minimum(at, len(words) - 1)]
-        if step in places:
-            keys = mix(keys + seen)
-        at += (seen * factors[step] >> np.uint64(63)).astype(at.dtype)
-    return keys
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - _HASH_BITS)
 
 
-def fewest_edits(item: np.ndarray, stretch: np.ndarray) -> int:
-    """Word edits between the item and the most similar part of the stretch."""
-    columns = np.arange(len(stretch) + 1)
-    row = np.zeros(len(stretch) + 1, dtype=np.int64)
-    for word in item:
+def fewest_edits(items: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word edits between each row's item and the most similar part of its stretch, and where that part starts."""
+    columns = np.arange(stretches.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(items), len(columns)), dtype=np.int32)
+    # From the last word to the first, so that the final row tells the starts.
+    backwards = np.ascontiguousarray(stretches[:, ::-1])
+    for word in items.T[::-1]:
         change = row + 1
-        change[1:] = np.minimum(change[1:], row[:-1] + (stretch != word))
-        row = np.minimum.accumulate(change - columns) + columns
-    return int(row.min())
+        np.minimum(change[:, 1:], row[:, :-1] + (backwards != word[:, None]), out=change[:, 1:])
+        row = np.minimum.accumulate(change - columns, axis=1) + columns
+    return row.min(axis=1), row[:, ::-1].argmin(axis=1)
 
 
-@dataclass
 class ItemIndex:
-    """Items by length class, each with the sorted keys of every walk."""
-
-    ids: list[int | None]
-    items: list[np.ndarray]
-
-    def __post_init__(self) -> None:
-        self.known_pairs = np.zeros(1 << _PAIR_BITS, dtype=bool)
-        self.classes: dict[int, list[int]] = {}
-        for i, item in enumerate(self.items):
-            if len(item) >= SHORTEST_ITEM:
-                self.known_pairs[_pairs(item)] = True
-                self.classes.setdefault(1 << (len(item).bit_length() - 1), []).append(i)
-        self.keys = {}
-        for length, members in self.classes.items():
-            text = np.concatenate([self.items[i] for i in members] + [np.zeros(1, np.uint64)])
-            starts = np.concatenate([[0], np.cumsum([len(self.items[i]) for i in members])[:-1]])
-            for walk in range(WALKS):
-                keys = window_keys(text, starts, length, walk)
-                order = np.argsort(keys)
-                self.keys[length, walk] = keys[order], np.array(members)[order]
-
-    def _possible(self, words: np.ndarray, length: int) -> np.ndarray:
-        """Starts of windows with enough known word pairs for the shortest item of the class."""
-        allowed = length // WORDS_PER_EDIT
-        known = np.concatenate([[0], np.cumsum(self.known_pairs[_pairs(words)])])
-        ends = np.minimum(np.arange(len(known)) + length - 1, len(known) - 1)
-        return np.flatnonzero(known[ends] - known >= max(1, length - 1 - 2 * allowed))
+    """Items by length, and their pieces by size with the item and the place of each."""
+
+    def __init__(self, ids: list[int | None], items: list[np.ndarray]) -> None:
+        self.ids = ids
+        self.lengths = np.array([len(item) for item in items], dtype=np.int64)
+        self.rows = np.zeros(len(items), dtype=np.int64)
+        self.items: dict[int, np.ndarray] = {}
+        self.known_pairs = np.zeros(1 << _HASH_BITS, dtype=bool)
+        self.known_pieces = np.zeros(1 << _HASH_BITS, dtype=bool)
+        pieces: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for length in np.unique(self.lengths[self.lengths >= SHORTEST_ITEM]).tolist():
+            members = np.flatnonzero(self.lengths == length)
+            self.rows[members] = np.arange(len(members))
+            self.items[length] = np.stack([items[i] for i in members])
+            self.known_pairs[_short(_runs(self.items[length].T, 2))] = True
+            count = length // WORDS_PER_EDIT + 1
+            size = length // count
+            keys = _runs(self.items[length].T, size)[::size][:count]
+            self.known_pieces[_short(keys)] = True
+            pieces.setdefault(size, []).append(
+                (keys.ravel(), np.tile(members, count), np.repeat(np.arange(count) * size, len(members))))
+        self.pieces = {}
+        for size, parts in pieces.items():
+            keys, members, places = (np.concatenate(part) for part in zip(*parts, strict=True))
+            order = np.argsort(keys)
+            self.pieces[size] = keys[order], members[order], places[order]
+
+    def _shared_pieces(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Words where a piece of an item begins, with the item and the piece's place in it."""
+        for size, (keys, members, places) in self.pieces.items():
+            runs = _runs(words, size)
+            at = np.flatnonzero(self.known_pieces[_short(runs)])
+            low = np.searchsorted(keys, runs[at])
+            counts = np.searchsorted(keys, runs[at], side="right") - low
+            totals = np.cumsum(counts)
+            cuts = np.searchsorted(totals, np.arange(_BATCH, counts.sum(), _BATCH))
+            for part in np.split(np.arange(len(at)), cuts):
+                own = counts[part]
+                entry = np.repeat(low[part] - np.cumsum(own) + own, own) + np.arange(own.sum())
+                yield np.repeat(at[part], own), members[entry], places[entry]
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> list[dict[int, tuple[int, int]]]:
-        """For each text, its leaked items with the word where one starts and the edits."""
+        """For each text, its leaked items with the word where the closest copy starts and its edits."""
         found: list[dict[int, tuple[int, int]]] = [{} for _ in offsets[:-1]]
-        if len(words) < 2:
-            return found
-        tried = set()
-        for length in self.classes:
-            starts = self._possible(words, length)
-            if not len(starts):
-                continue
-            texts = np.searchsorted(offsets, starts, side="right") - 1
-            for walk in range(WALKS):
-                own, members = self.keys[length, walk]
-                keys = window_keys(words, starts, length, walk)
-                low, high = np.searchsorted(own, keys), np.searchsorted(own, keys, side="right")
-                for hit in np.flatnonzero(high > low):
-                    text, start = int(texts[hit]), int(starts[hit])
-                    for i in members[low[hit] : high[hit]].tolist():
-                        item = self.items[i]
-                        allowed = len(item) // WORDS_PER_EDIT
-                        first = start - start % (allowed + 1)
-                        if i in found[text] or (text, first, i) in tried:
-                            continue
-                        tried.add((text, first, i))
-                        begin = max(int(offsets[text]), first - allowed)
-                        end = min(int(offsets[text + 1]), first + len(item) + 2 * allowed)
-                        edits = fewest_edits(item, words[begin:end])
-                        if edits <= allowed:
-                            found[text][i] = (start - int(offsets[text]), edits)
+        known = np.concatenate([[0], np.cumsum(self.known_pairs[_short(_runs(words, 2))]), [0]])
+        for at, members, places in self._shared_pieces(words):
+            texts = np.searchsorted(offsets, at, side="right") - 1
+            lengths = self.lengths[members]
+            allowed = lengths // WORDS_PER_EDIT
+            # Neighbouring starts are confirmed together.
+            first = (at - places) // (allowed + 1) * (allowed + 1) - allowed
+            begin = np.maximum(first, offsets[texts])
+            end = np.minimum(first + lengths + 3 * allowed, offsets[texts + 1])
+            possible = known[end - 1] - known[begin] >= lengths - 1 - 2 * allowed
+            places_left = np.unique(np.stack([lengths, texts, members, first])[:, possible], axis=1)
+            for length in np.unique(places_left[0]).tolist():
+                _, texts, members, first = places_left[:, places_left[0] == length]
+                width = length + 3 * (length // WORDS_PER_EDIT)
+                for i in range(0, len(texts), max(1, _BATCH // width)):
+                    part = slice(i, i + max(1, _BATCH // width))
+                    self._confirm(words, offsets, texts[part], members[part], first[part], width, found)
         return found
 
+    def _confirm(self, words: np.ndarray, offsets: np.ndarray, texts: np.ndarray, members: np.ndarray, first: np.ndarray,
+                 width: int, found: list[dict[int, tuple[int, int]]]) -> None:
+        """Add the items of one length that are close enough to a part of the ``width`` words from ``first`` on."""
+        length = int(self.lengths[members[0]])
+        at = first[:, None] + np.arange(width)
+        inside = (at >= offsets[texts][:, None]) & (at < offsets[texts + 1][:, None])
+        stretches = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
+        edits, starts = fewest_edits(self.items[length][self.rows[members]], stretches)
+        starts = np.maximum(first + starts - offsets[texts], 0)
+        for hit in np.flatnonzero(edits <= length // WORDS_PER_EDIT):
+            text, item, new = int(texts[hit]), int(members[hit]), (int(starts[hit]), int(edits[hit]))
+            if item not in found[text] or new[::-1] < found[text][item][::-1]:
+                found[text][item] = new
+
 
 def _add_leaks(rows: DataFrame, items: list[tuple[int | None, str | None]]) -> DataFrame:
     schema = StructType([f for f in rows.schema.fields if f.name != "leaks"] + [StructField("leaks", LEAKS)])
@@ -165,7 +174,7 @@ def _add_leaks(rows: DataFrame, items: list[tuple[int | None, str | None]]) -> D
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``leaks`` to the columns of ``documents``: the benchmark items each text holds.
 
-    A leak has the ``item_id``, the ``word`` near which the copy starts and its
+    A leak has the ``item_id``, the ``word`` where the closest copy starts and its
     ``edits``. A column named ``leaks`` is replaced. Null and empty texts leak
     nothing; null, empty and very short items are never found. Items that repeat
     are all reported. Without items every list is empty.

@@ -121,6 +121,16 @@ def test_changed_benchmark_items_are_found_and_clean_texts_are_not(spark):
     assert all(not r.leaks for r in decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).collect())
 
 
+@pytest.mark.parametrize("places", [range(0, 55, 5), range(11), [*range(0, 16, 2), 40, 45, 50]])
+def test_copies_with_as_many_changed_words_as_allowed_are_found(spark, places):
+    items = [prose(3000 + i, 59) for i in range(12)]
+    copies = [" ".join("changed" if i in places else w for i, w in enumerate(item.split(" "))) for item in items]
+    texts = [f"{prose(i, 40)} {copy} {prose(i + 50, 30)}" for i, copy in enumerate(copies)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = sorted(decontamination.find_leaks(documents(spark, texts), benchmark).collect())
+    assert [[tuple(leak) for leak in r.leaks] for r in rows] == [[(i, 40, 11)] for i in range(12)]
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = [None, "", "a@b.c_d@e.f +1 (234) 555-1234 1.2.3.4.5 4111 1111 1111 1111 300.1.1.1", "1" * 9000, "x" * 9000 + "@"]
     random.seed(4)
