@@ -1,7 +1,8 @@
 """Finds benchmark items inside documents, also when some words were changed.
 
 Texts are compared as lower-cased words of letters and digits. A document leaks
-an item if some stretch of it is within one word edit per five item words.
+an item if some stretch of it is within one word edit per five item words. Items
+of fewer than five words must stand there unchanged.
 
 An item is cut into one piece more than the edits it may have. Each edit spoils
 at most one piece, so every copy holds a piece unchanged, and looking up the
@@ -24,8 +25,6 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from filingframe.llm.words import LETTERS, mix, text_blocks, word_hashes
 
 WORDS_PER_EDIT = 5
-#: Shorter items could match by chance and are not looked for.
-SHORTEST_ITEM = 5
 #: Items that one pass over the documents looks for. More items take more passes.
 ITEMS_PER_PASS = 100_000
 _HASH_BITS = 24
@@ -79,7 +78,7 @@ class ItemIndex:
         self.known_pairs = np.zeros(1 << _HASH_BITS, dtype=bool)
         self.known_pieces = np.zeros(1 << _HASH_BITS, dtype=bool)
         pieces: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-        for length in np.unique(self.lengths[self.lengths >= SHORTEST_ITEM]).tolist():
+        for length in np.unique(self.lengths[self.lengths > 0]).tolist():
             members = np.flatnonzero(self.lengths == length)
             self.rows[members] = np.arange(len(members))
             self.items[length] = np.stack([items[i] for i in members])
@@ -176,7 +175,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A leak has the ``item_id``, the ``word`` where the closest copy starts and its
     ``edits``. A column named ``leaks`` is replaced. Null and empty texts leak
-    nothing; null, empty and very short items are never found. Items that repeat
+    nothing; null items and those without words are never found. Items that repeat
     are all reported. Without items every list is empty.
     """
     rows = documents.select(*[f"`{c}`" for c in documents.columns if c != "leaks"])

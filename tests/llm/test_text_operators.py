@@ -131,6 +131,13 @@ def test_copies_with_as_many_changed_words_as_allowed_are_found(spark, places):
     assert [[tuple(leak) for leak in r.leaks] for r in rows] == [[(i, 40, 11)] for i in range(12)]
 
 
+def test_short_benchmark_items_are_found_as_exact_copies(spark):
+    items = ["Zebra", "two zebras", "where do zebras sleep?", "...", ""]
+    texts = ["a ZEBRA", "Two, zebras", f"{prose(1, 30)} Where do zebras sleep", "where do zebras often sleep", "two", "zebra"]
+    rows = sorted(decontamination.find_leaks(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect())
+    assert [[tuple(leak) for leak in r.leaks] for r in rows] == [[(0, 1, 0)], [(1, 0, 0)], [(2, 30, 0)], [], [], [(0, 0, 0)]]
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = [None, "", "a@b.c_d@e.f +1 (234) 555-1234 1.2.3.4.5 4111 1111 1111 1111 300.1.1.1", "1" * 9000, "x" * 9000 + "@"]
     random.seed(4)
