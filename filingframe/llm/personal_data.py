@@ -2,8 +2,10 @@
 
 Fixed formats with their checks always count. Wider patterns then propose
 further, possibly overlapping spans, such as phone numbers without a country
-code. Boosted trees judge these by the form of the number and the words before
-it, and a threshold for each kind, set on rows kept out of training, decides.
+code. Those that fail looser checks are dropped. Boosted trees judge the others by
+their form and the words before them, and a threshold for each kind, set on rows
+kept out of training, decides. The trees learn from spans in a fixed format,
+rewritten into the wider forms where they stand.
 The trees become plain SQL expressions, so a text is searched inside one row.
 """
 
@@ -37,7 +39,7 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WIDE_PATTERNS = {
-    "email": rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]{{1,63}}+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
+    "email": rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]{{1,63}}+(?:(?: ?(?:\(dot\)|\[dot\]) ?|\.)[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._-]?[0-9]{4}){2}[ ._-]?[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}[0-9]{2,5}){2,4}(?![0-9])",
 }
@@ -66,6 +68,34 @@ def _is_valid(kind: str, match: Column) -> Column:
     return size.between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _may_be_real(span: Column, before: Column, after: Column, clue: Column) -> Column:
+    """Whether nothing speaks against a candidate: its digits, a date, or a row of numbers that goes on beside it."""
+    match, size = span["match"], F.length(_digits(span["match"]))
+    date = match.rlike(r"^(?:(?:19|20)[0-9]{2}[ ./-][0-9]{2}[ ./-][0-9]{2}|[0-9]{2}[ ./-][0-9]{2}[ ./-](?:19|20)[0-9]{2})(?![0-9])")
+    row = match.rlike("^[0-9]+(?: +[0-9]+)+$") & (before.rlike("[0-9] +$") | after.rlike("^ +[0-9]"))
+    years = match.rlike("^[0-9]{4}(?: +[0-9]{4})+$")
+    return (F.when(span["kind"] == KINDS.index("email"), match.rlike("[A-Za-z]{2}$"))
+            .when(span["kind"] == KINDS.index("card"), _is_valid("card", match) & (clue | ~row))
+            .otherwise(size.between(7, 15) & ~date & (clue | ~(row | years))))
+
+
+def _rewritten(span: Column) -> Column:
+    """A span in a fixed format, written in the forms that only the wide patterns find."""
+    match = span["match"]
+    name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+    addresses = [F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+                 for at, dot in ((" (at) ", " (dot) "), ("(at)", "."), ("[at]", "[dot]"), (" @ ", "."))]
+    cards = [F.regexp_replace(_digits(match), "([0-9]{4})(?=[0-9])", f"$1{mark}") for mark in "._"]
+    national = F.regexp_replace(match, r"^\+[0-9]{1,3}(?![0-9])[ .-]*", "")
+    phones = [national, *[F.ltrim(F.regexp_replace(national, "[ ().-]+", mark), F.lit(mark)) for mark in "- ."]]
+    found = lambda kind, texts: F.array_compact(F.array(*[F.when(text.rlike(f"^(?:{WIDE_PATTERNS[kind]})$"), text) for text in texts]))
+    forms = (F.when(span["kind"] == KINDS.index("email"), found("email", addresses))
+             .when(span["kind"] == KINDS.index("card"), found("card", cards))
+             .when(span["kind"] == KINDS.index("phone"), found("phone", phones)).otherwise(F.array().cast("array<string>")))
+    return F.transform(forms, lambda form: F.struct(span["start"].alias("start"), span["kind"].alias("kind"),
+                                                    span["end"].alias("end"), form.alias("match")))
+
+
 def _spans(text: Column, kind: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """Spans of the pattern's valid matches. The text between matches gives their places."""
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
@@ -90,23 +120,27 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 
 def _features(span: Column, text: Column) -> dict[str, Column]:
-    """What the trees see. A leading plus sign is left out, so that both forms of a number look alike."""
-    match = F.ltrim(span["match"], F.lit("+"))
+    """What the trees see, and whether the span ``may_be_real``."""
+    match = span["match"]
     before = F.substring(text, F.greatest(span["start"] - _CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(_CONTEXT)))
+    after = F.substring(text, span["end"] + 1, F.lit(_CONTEXT))
     count = lambda letters: F.length(match) - F.length(F.translate(match, letters, ""))
-    clue = F.coalesce(*[F.when(span["kind"] == KINDS.index(k), before.rlike(p)) for k, p in _CLUES.items()], F.lit(False))
+    clue = F.coalesce(*[F.when(span["kind"] == KINDS.index(k), before.rlike(p)) for k, p in _CLUES.items()], F.lit(False)) | match.rlike(r"[(\[]at[)\]]")
     return {
         "kind": span["kind"], "length": F.length(match), "digits": count("0123456789"), "spaces": count(" "),
-        "hyphens": count("-"), "dots": count("."), "brackets": count("()"),
+        "hyphens": count("-"), "dots": count("."), "brackets": count("()[]"),
         "longest": F.array_max(F.transform(F.split(match, "[^0-9]+"), lambda part: F.length(part))),
         "luhn": F.when(count("0123456789").between(12, 19), _passes_luhn(_digits(match))).otherwise(False),
-        "clue": clue, "joined": before.rlike(r"[\p{L}0-9]$"),
+        "clue": clue, "joined": before.rlike(r"[\p{L}0-9]$"), "may_be_real": _may_be_real(span, before, after, clue),
     }
 
 
 @dataclass
 class SpanModel:
-    """The trees as functions of features, and each kind's least score."""
+    """The trees as functions of features, and each kind's least score.
+
+    Of a kind without a least score, candidates count that have a clue.
+    """
 
     trees: list[tuple[float, Callable[[Column], Column]]]
     thresholds: dict[int, float]
@@ -115,8 +149,8 @@ class SpanModel:
         score = F.lit(0.0)
         for weight, tree in self.trees:
             score = score + weight * tree(features)
-        return F.coalesce(*[F.when(features["kind"] == kind, score >= least) for kind, least in self.thresholds.items()],
-                          F.lit(False))
+        judged = [F.when(features["kind"] == kind, score >= least) for kind, least in self.thresholds.items()]
+        return (features["may_be_real"] == 1) & F.coalesce(*judged, features["clue"] == 1)
 
 
 def _tree_expression(lines: list[str], names: list[str]) -> Callable[[Column], Column]:
@@ -152,9 +186,9 @@ def _described(spans: Column) -> Column:
 def train(documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> SpanModel:
     """Learn what real spans look like from at most about ``max_documents`` texts.
 
-    Spans in a fixed format are the examples; numbers and addresses that only the
-    wide patterns propose are the counter-examples. Without both, no candidate
-    is ever accepted.
+    Spans in a fixed format, rewritten into the wider forms, are the examples.
+    Candidates that cannot be real are the counter-examples. Candidates that may be
+    real are neither, so a corpus full of them does not teach to leave them alone.
     """
     order = F.xxhash64("doc_id", "text")
     able = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]{2}|@"))
@@ -162,16 +196,19 @@ def train(documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) ->
     if last is None:
         return SpanModel([], {})
     found = _with_candidates(able.where(order <= last))
+    examples = F.flatten(F.transform("_base", _rewritten))
     spans = found.select(F.explode(F.concat(
-        F.transform(_described(F.col("_base")), lambda s: F.struct(s.alias("span"), F.lit(1.0).alias("_label"))),
-        F.transform(_described(F.col("_wide")), lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("_label")))))).select("col.*")
-    rows = spans.select("span.*", "_label").withColumn("_held", F.pmod(F.xxhash64("start", "end", "length", "digits"), F.lit(4)) == 0)
-    names = [c for c in rows.columns if c not in ("start", "end", "_label", "_held")]
+        F.transform(_described(examples), lambda s: F.struct(s.alias("span"), F.lit(1.0).alias("_label"))),
+        F.transform(F.filter(_described(F.col("_wide")), lambda s: s["may_be_real"] == 0),
+                    lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("_label")))))).select("col.*")
+    rows = spans.select("span.*", "_label").withColumn("_held", F.pmod(F.xxhash64("start", "end"), F.lit(4)) == 0)
+    names = [c for c in rows.columns if c not in ("start", "end", "may_be_real", "_label", "_held")]
     rows = VectorAssembler(inputCols=names, outputCol="_features").transform(rows).select("kind", "_features", "_label", "_held").persist()
     learned = rows.where(~F.col("_held"))
     if learned.select("_label").distinct().count() < 2:
+        kinds = [int(row["kind"]) for row in rows.where("_label = 1").select("kind").distinct().collect()]
         rows.unpersist()
-        return SpanModel([], {})
+        return SpanModel([], dict.fromkeys(kinds, 0.0))
     model = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(learned.repartition(1))
     trees = []
     for weight, tree in zip(model.treeWeights, model.trees, strict=True):
@@ -203,7 +240,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     rows = _with_candidates(documents.select(*[f"`{c}`" for c in kept]))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].cast("int").alias("kind"), s["end"].alias("end")))
-    added = F.filter(_described(F.col("_wide")), model.accepts) if model.trees else F.filter("_wide", lambda s: F.lit(False))
+    added = F.filter(_described(F.col("_wide")), model.accepts)
     rows = rows.withColumns({"base_spans": plain(F.col("_base")), "_added": plain(added)})
     return rows.withColumn("spans", F.array_sort(F.concat("base_spans", "_added"))).select(
         *[F.col(f"`{c}`") for c in kept], "base_spans", "spans")

@@ -159,6 +159,21 @@ def test_personal_data_matches_plain_patterns(spark):
         assert (row.clean == row.text) == (not want)
 
 
+def test_personal_data_in_wider_forms_is_redacted_however_common(spark):
+    # Made-up addresses and numbers. The wider forms are more frequent than the fixed ones.
+    fixed = [f"{prose(i, 9)} {data} {prose(i + 500, 9)}" for i in range(60) for data in (
+        f"ann{i}@mail{i % 7}.example.org", f"+1 ({200 + i}) 555-{1000 + 37 * i}", "4111 1111 1111 1111")]
+    wide = [f"{prose(i + 900, 9)} {data} {prose(i + 700, 9)}" for i in range(120) for data in (
+        f"bob{i} (at) host{i % 5} (dot) org", f"({300 + i}) 555-{2000 + 41 * i}", f"{300 + i}-555-{2000 + 41 * i}", "4111.1111.1111.1111")]
+    other = [f"{prose(i + 1300, 9)} {data} {prose(i + 1400, 9)}" for i in range(60) for data in (
+        f"2019-10-{10 + i % 20}", "4111.1111.1111.1112", f"{1200 + i} 1300 1400 1500 1600 1700 1800", f"{i + 3} @ 4.50")]
+    docs = documents(spark, fixed + wide + other)
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    rows = sorted(found.select("doc_id", "text", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect())
+    assert [r.text for r in rows if r.doc_id < len(fixed + wide) and not re.fullmatch(r"[a-z ]+ \[[A-Z]+\] [a-z ]+", r.clean)] == []
+    assert [r.clean for r in rows[len(fixed + wide):]] == other
+
+
 def test_chats_read_back_as_written(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a<\\|b $1 \\"), (1, 2, "assistant", None),
              (2, 1, "assistant", ""), (2, 0, "ro\nle&lf;", "\n<|im_start|>"), (None, 0, None, "é😀")]
