@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 MAX_TRAINING_ROWS = 20_000
 TREES = 10
 TREE_DEPTH = 4
-#: Host endings whose block rate is a feature; others have the overall rate.
-MAX_SUFFIXES = 200
 _SUFFIX_WEIGHT = 20
 
 
@@ -79,34 +78,34 @@ def _lexical_features(url: Column) -> dict[str, Column]:
 class UrlModel:
     """Boosted trees with the block rates of host endings; no trees allow every URL."""
 
-    rates: dict[str, float]
+    rates: DataFrame | None
     overall: float
     trees: GBTClassificationModel | None
 
     def features(self, rows: DataFrame) -> DataFrame:
         columns = {f"_{name}": value.cast("double") for name, value in _lexical_features(F.col("url")).items()}
-        rate = F.lit(self.overall)
-        if self.rates:
-            known = F.create_map(*[F.lit(x) for pair in self.rates.items() for x in pair])
-            rate = F.coalesce(F.try_element_at(known, _suffix(F.coalesce("url", F.lit("")))), rate)
-        columns["_suffix_rate"] = rate
-        return VectorAssembler(inputCols=list(columns), outputCol="_features").transform(rows.withColumns(columns)).drop(*columns)
+        columns["_suffix"] = _suffix(F.coalesce("url", F.lit("")))
+        rows = rows.withColumns(columns).join(F.broadcast(self.rates), "_suffix", "left").drop("_suffix")
+        names = [*(name for name in columns if name != "_suffix"), "_suffix_rate"]
+        return VectorAssembler(inputCols=names, outputCol="_features").transform(rows.fillna(self.overall, ["_suffix_rate"])).drop(*names)
 
 
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> UrlModel:
     """Fit on labelled URLs (``url``, ``blocked`` 0 or 1), at most ``max_rows`` of them.
 
-    If there are more distinct ones, those with the smallest hashes are taken.
+    If there are more distinct ones, the trees see those with the smallest hashes.
+    The block rates of host endings are counted over all.
     """
-    rows = (labelled.where("url is not null and blocked is not null").groupBy("url").agg(F.max("blocked").alias("blocked"))
-            .orderBy(F.xxhash64("url"), "url").limit(max_rows).persist())
-    overall = rows.agg(F.avg("blocked")).first()[0]
-    if overall is None or overall in (0.0, 1.0):
+    distinct = labelled.where("url is not null and blocked is not null").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    counts = distinct.groupBy(_suffix(F.col("url")).alias("suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked")).collect()
+    overall = sum(r["blocked"] for r in counts) / max(1, sum(r["n"] for r in counts))
+    rows = distinct.orderBy(F.xxhash64("url"), "url").limit(max_rows).persist()
+    if rows.select("blocked").distinct().count() < 2:
         rows.unpersist()
-        return UrlModel({}, overall or 0.0, None)
-    counts = (rows.groupBy(_suffix(F.col("url")).alias("suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked"))
-              .orderBy(F.desc("n"), "suffix").limit(MAX_SUFFIXES).collect())
-    rates = {r["suffix"]: (r["blocked"] + _SUFFIX_WEIGHT * overall) / (r["n"] + _SUFFIX_WEIGHT) for r in counts}
+        return UrlModel(None, overall, None)
+    rates = labelled.sparkSession.createDataFrame(pa.table({
+        "_suffix": [r["suffix"] for r in counts],
+        "_suffix_rate": [(r["blocked"] + _SUFFIX_WEIGHT * overall) / (r["n"] + _SUFFIX_WEIGHT) for r in counts]}))
     model = UrlModel(rates, overall, None)
     trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7)
     prepared = model.features(rows).select("_features", F.col("blocked").cast("double").alias("_label"))

@@ -232,3 +232,11 @@ def test_url_rules_and_model(spark):
         ("http://new.org/a/7", "allow"), ("http://new.org/cheap-pills/7", "block")]
     nothing = url_filter.train(pages.select("url", F.lit(0).alias("blocked")).limit(0))
     assert all(r.verdict == "allow" for r in url_filter.judge_urls(more, [], nothing).collect())
+
+
+def test_every_host_ending_has_its_own_block_rate(spark):
+    learned = [(f"http://site{i}.end{i % 300}/", int(i % 300 >= 250)) for i in range(3000)]
+    model = url_filter.train(spark.createDataFrame(learned, "url string, blocked int"), max_rows=500)
+    pages = spark.createDataFrame([("http://new.end299/",), ("http://new.end0/",), ("http://new.other/",)], "url string")
+    rates = {r.url: r._features[-1] for r in model.features(pages).collect()}
+    assert rates == pytest.approx({"http://new.end299/": (10 + 20 / 6) / 30, "http://new.end0/": 20 / 6 / 30, "http://new.other/": 1 / 6})
