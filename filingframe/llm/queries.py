@@ -15,6 +15,7 @@ from filingframe.llm import (
     personal_data,
     quality,
     repeated_text,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -31,9 +32,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level BPE one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +105,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     model = url_filter.train(url_filter.labelled_by_rules(pages, URL_RULES))
     return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a sentence-piece vocabulary line up in each document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_alignment.align_tokens(documents, tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
