@@ -14,6 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round every node joins its smallest neighbour and the edges shrink
     to those between different labels, until none is left. Returns ``node`` and
     ``label``; nodes without an edge do not appear. No edges give no rows.
+
+    The many small joins are sort-merge joins: each broadcast would stay in the
+    driver's memory until all of them are done.
     """
     open_edges = settled(edges.select("a", "b").where("a <> b").distinct())
     labels = None
@@ -24,13 +27,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = nearest
         else:
             step = nearest.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            labels = settled(labels.join(step, "label", "left")
+            labels = settled(labels.join(step.hint("merge"), "label", "left")
                              .select("node", F.coalesce("next", "label").alias("label")))
         start = nearest.select(F.col("node").alias("a"), F.col("label").alias("from_label"))
         end = nearest.select(F.col("node").alias("b"), F.col("label").alias("to_label"))
-        open_edges = settled(open_edges.join(start, "a").join(end, "b").where("from_label <> to_label")
+        open_edges = settled(open_edges.join(start.hint("merge"), "a").join(end.hint("merge"), "b").where("from_label <> to_label")
                              .select(F.least("from_label", "to_label").alias("a"),
                                      F.greatest("from_label", "to_label").alias("b")).distinct())
     if labels is None:
         return open_edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return labels
+
+
+def add_edges(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components after ``edges`` (``a``, ``b``) join those that ``labels`` describes.
+
+    Only edges between different components are followed, so the work grows with
+    what is new. Takes and returns what :func:`connected_components` returns.
+    """
+    of_a = labels.select(F.col("node").alias("a"), F.col("label").alias("a_label"))
+    of_b = labels.select(F.col("node").alias("b"), F.col("label").alias("b_label"))
+    between = edges.join(of_a.hint("merge"), "a", "left").join(of_b.hint("merge"), "b", "left").select(
+        F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
+    joined = connected_components(between)
+    step = joined.select(F.col("node").alias("label"), F.col("label").alias("next"))
+    moved = labels.join(step.hint("merge"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+    new = joined.join(labels.select("node").hint("merge"), "node", "left_anti")
+    return settled(moved.unionByName(new))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from filingframe.llm.components import connected_components
+from filingframe.llm.components import add_edges, connected_components
 from filingframe.llm.tables import settled
 from filingframe.llm.words import mix, shingle_hashes, text_blocks, word_hashes
 
@@ -125,7 +125,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _groups(members: DataFrame) -> DataFrame:
     """Members (``key``, ``node``) of keys that several nodes have, with the key's first node and size."""
     shared = members.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return settled(members.join(shared, "key"))
+    return settled(members.join(shared.hint("merge"), "key"))
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
@@ -140,10 +140,10 @@ def _candidates(groups: DataFrame) -> DataFrame:
 
 def _open_members(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of large groups whose nodes are still in different components."""
-    large = (groups.where(F.col("size") > SMALL_GROUP).select("key", "node").join(labels, "node", "left")
+    large = (groups.where(F.col("size") > SMALL_GROUP).select("key", "node").join(labels.hint("merge"), "node", "left")
              .select("key", "node", F.coalesce("label", "node").alias("label")))
     split = large.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return settled(large.join(split.select("key"), "key"))
+    return settled(large.join(split.select("key").hint("merge"), "key"))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     pivots = members.groupBy("key").agg(*[
         F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(i))).alias(f"pivot{i}") for i in range(PIVOTS)])
     pivots = pivots.select("key", F.explode(F.array_distinct(F.array(*[f"pivot{i}" for i in range(PIVOTS)]))).alias("pivot"))
-    return (members.join(pivots, "key").where("label <> pivot.label")
+    return (members.join(pivots.hint("merge"), "key").where("label <> pivot.label")
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
 
 
@@ -164,13 +164,16 @@ def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     to_first = members.groupBy("key").agg(F.min("node").alias("a"))
     families = connected_components(members.join(to_first, "key").select("a", F.col("node").alias("b")))
     components = members.groupBy("node").agg(F.min("label").alias("label"))
-    sized = sets.join(families.withColumnRenamed("label", "family"), "node").join(components, "node")
+    sized = sets.join(families.withColumnRenamed("label", "family").hint("merge"), "node").join(components.hint("merge"), "node")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
-    dealt = settled(sized.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-                    .groupBy("family", "block").agg(F.collect_list(F.struct("node", "label", "shingles")).alias("sets")))
-    a = dealt.select("family", F.col("block").alias("a_block"), F.col("sets").alias("a_sets"))
-    b = dealt.select("family", F.col("block").alias("b_block"), F.col("sets").alias("b_sets"))
-    work = a.join(b, "family").where("a_block <= b_block").repartition("family", "a_block", "b_block")
+    dealt = settled(sized.join(blocks.hint("merge"), "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+                    .groupBy("family", "blocks", "block").agg(F.collect_list(F.struct("node", "label", "shingles")).alias("sets")))
+    # Each pair of blocks has a key of its own, so no family meets in one task.
+    a = dealt.select("family", F.col("block").alias("a_block"), F.col("sets").alias("a_sets"),
+                     F.explode(F.expr("sequence(block, blocks - 1)")).alias("b_block"))
+    b = dealt.select("family", F.col("block").alias("b_block"), F.col("sets").alias("b_sets"),
+                     F.explode(F.expr("sequence(0L, block)")).alias("a_block"))
+    work = a.join(b.hint("merge"), ["family", "a_block", "b_block"])
     return settled(work.select("a_sets", "b_sets").mapInArrow(_compare_blocks, "a long, b long"))
 
 
@@ -209,7 +212,7 @@ def _rare_members(shingles: DataFrame) -> DataFrame:
     counts = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     order = Window.partitionBy("node").orderBy("size", "key")
     needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY_PERCENT / 100) + 1
-    return (exploded.join(counts, "key").withColumn("place", F.row_number().over(order))
+    return (exploded.join(counts.hint("merge"), "key").withColumn("place", F.row_number().over(order))
             .where((F.col("place") <= needed) & (F.col("size") > 1)).select("key", "node"))
 
 
@@ -224,7 +227,7 @@ def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingle sets of the given nodes, each once."""
-    found = texts.join(nodes.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    found = texts.join(nodes.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
     return settled(found.select("node", "text").mapInArrow(_write_sets, "node long, shingles binary"))
 
 
@@ -232,7 +235,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_shingles"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_shingles"))
-    return settled(pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long"))
+    return settled(pairs.join(a.hint("merge"), "a").join(b.hint("merge"), "b").mapInArrow(_confirm, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -253,31 +256,27 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = _groups(members)
     pairs = settled(_candidates(groups))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    links = _links(pairs, _sets_of(texts, nodes))
-    labels = connected_components(links)
+    labels = connected_components(_links(pairs, _sets_of(texts, nodes)))
 
     open_members = _open_members(groups, labels)
     if open_members.take(1):
         sets = _sets_of(texts, open_members)
         rare = _groups(_rare_members(sets))
-        links = settled(links.unionByName(_links(_candidates(rare), sets)))
-        labels = connected_components(links)
+        labels = add_edges(labels, _links(_candidates(rare), sets))
         left = _open_members(rare, labels)
         before = None
         while left.take(1) and before != (before := labels.select("label").distinct().count()):
-            links = settled(links.unionByName(_links(_pivot_pairs(left), sets)))
-            labels = connected_components(links)
+            labels = add_edges(labels, _links(_pivot_pairs(left), sets))
             left = _open_members(rare, labels)
         if left.take(1):
-            links = links.unionByName(_remaining_links(left, sets))
-            labels = connected_components(links)
+            labels = add_edges(labels, _remaining_links(left, sets))
 
     smallest = (signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+                .join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node")))
     components = smallest.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    answers = smallest.join(components, "label").select("node", "component_id")
+    answers = smallest.join(components.hint("merge"), "label").select("node", "component_id")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return (signed.drop("signature").join(answers, "node", "left")
+    return (signed.drop("signature").join(answers.hint("merge"), "node", "left")
             .select("doc_id", "node", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -290,9 +289,9 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(documents).where("kept")
     with_words = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min("node").alias("node"))
-    chosen = with_words.select(F.col("component_id").alias("_id"), F.col("node").alias("_node"))
-    rows = documents.withColumn("_hash", F.xxhash64("text"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("node"), "text")
     wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
-    kept = (rows.where(~wordless).join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_node")), "left_semi")
-            .dropDuplicates(["doc_id", "_hash"]))
-    return kept.unionByName(rows.where(wordless)).select(*[F.col(f"`{c}`") for c in documents.columns])
+    kept = (rows.where(~wordless).join(with_words.hint("merge"), F.col("doc_id").eqNullSafe(F.col("component_id"))
+                                       & (rows["node"] == with_words["node"]), "left_semi")
+            .dropDuplicates(["doc_id", "node"]))
+    return kept.unionByName(rows.where(wordless)).select("row.*")

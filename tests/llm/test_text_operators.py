@@ -70,6 +70,8 @@ def test_near_duplicates_match_brute_force(spark):
     assert stay.columns == ["doc_id", "text", "label"]
     assert sorted(r.doc_id for r in stay.collect()) == sorted(r.doc_id for r in got if r.kept)
     assert near_duplicates.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
+    clashing = documents(spark, base[:3] * 2).withColumns({c: F.lit(c) for c in ("_id", "_node", "node", "component_id", "row")})
+    assert near_duplicates.drop_near_duplicates(clashing).select("doc_id", "_id", "node", "row").collect() == [(i, "_id", "node", "row") for i in range(3)]
 
 
 def test_blocks_of_sets_give_the_links_between_components(spark):
