@@ -58,7 +58,8 @@ def _chunk_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     places = np.arange(len(data))
     at = lambda cuts, length: cuts[np.minimum(places + length - 1, len(data))] + 1
     ends = at(strict, SHORTEST)
-    ends = np.where(ends <= places + NORMAL, ends, np.minimum(at(loose, NORMAL), places + LONGEST)).tolist()
+    ends = np.where(ends <= places + NORMAL, ends, np.minimum(at(loose, NORMAL), places + LONGEST))
+    ends = memoryview(ends)  # single numbers are read faster from it than from an array
     sums, inverse = text_sums(data)
 
     start = _WINDOW
@@ -98,6 +99,14 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(fingerprints_of(text.to_pylist()), type=pa.string())
 
 
+def shared_part(a: str | None, b: str | None) -> float:
+    """The containment of two fingerprints; see :func:`containment`."""
+    x, y = (np.frombuffer(base64.b64decode(f or ""), dtype=np.uint64) for f in (a, b))
+    length = lambda chunks: int((chunks & np.uint64((1 << _LENGTH_BITS) - 1)).sum())
+    shorter = min(length(x), length(y))
+    return length(np.intersect1d(x, y, assume_unique=True)) / shorter if shorter else float(len(x) == len(y))
+
+
 @F.arrow_udf(DoubleType())
 def containment(a: pa.Array, b: pa.Array) -> pa.Array:
     """How much of the shorter of two texts the other one has too, by fingerprint.
@@ -105,12 +114,4 @@ def containment(a: pa.Array, b: pa.Array) -> pa.Array:
     Each shared chunk counts by its length. Two empty fingerprints are alike (1);
     an empty one and any other are not (0). A null counts as empty.
     """
-    def chunks(fingerprints: pa.Array) -> Iterator[np.ndarray]:
-        return (np.frombuffer(base64.b64decode(f or ""), dtype=np.uint64) for f in fingerprints.to_pylist())
-
-    def share(x: np.ndarray, y: np.ndarray) -> float:
-        length = lambda some: int((some & np.uint64((1 << _LENGTH_BITS) - 1)).sum())
-        shorter = min(length(x), length(y))
-        return length(np.intersect1d(x, y, assume_unique=True)) / shorter if shorter else float(len(x) == len(y))
-
-    return pa.array([share(x, y) for x, y in zip(chunks(a), chunks(b), strict=True)], type=pa.float64())
+    return pa.array(map(shared_part, a.to_pylist(), b.to_pylist()), type=pa.float64())

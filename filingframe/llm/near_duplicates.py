@@ -41,7 +41,7 @@ SMALL_GROUP = 8
 #: Members of a large group that all others meet at a time.
 PIVOTS = 6
 #: Shingles that a block of sets holds on average when blocks are compared.
-BLOCK_SHINGLES = 1 << 16
+BLOCK_SHINGLES = 1 << 18
 
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK_VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _TERMS = mix(np.arange(1001, CHUNKS * CHUNK_VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -238,6 +238,26 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return settled(pairs.join(a.hint("merge"), "a").join(b.hint("merge"), "b").mapInArrow(_confirm, "a long, b long"))
 
 
+def _open_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    of_a = labels.select(F.col("node").alias("a"), F.col("label").alias("a_label"))
+    of_b = labels.select(F.col("node").alias("b"), F.col("label").alias("b_label"))
+    return (pairs.join(of_a.hint("merge"), "a", "left").join(of_b.hint("merge"), "b", "left")
+            .where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b"))
+
+
+def _connect(pairs: DataFrame, sets: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The components after all similar ``pairs`` are linked too.
+
+    Each comparison sends a full set. So one pair of each node goes first, and
+    then only those whose ends are still in different components.
+    """
+    still_open = pairs if labels is None else _open_pairs(pairs, labels)
+    links = _links(still_open.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets)
+    labels = connected_components(links) if labels is None else add_edges(labels, links)
+    return add_edges(labels, _links(_open_pairs(pairs, labels), sets))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Assign each document to its group of near duplicates.
 
@@ -256,17 +276,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = _groups(members)
     pairs = settled(_candidates(groups))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    labels = connected_components(_links(pairs, _sets_of(texts, nodes)))
+    labels = _connect(pairs, _sets_of(texts, nodes))
 
     open_members = _open_members(groups, labels)
     if open_members.take(1):
         sets = _sets_of(texts, open_members)
         rare = _groups(_rare_members(sets))
-        labels = add_edges(labels, _links(_candidates(rare), sets))
+        labels = _connect(settled(_candidates(rare)), sets, labels)
         left = _open_members(rare, labels)
         before = None
         while left.take(1) and before != (before := labels.select("label").distinct().count()):
-            labels = add_edges(labels, _links(_pivot_pairs(left), sets))
+            labels = _connect(settled(_pivot_pairs(left)), sets, labels)
             left = _open_members(rare, labels)
         if left.take(1):
             labels = add_edges(labels, _remaining_links(left, sets))
