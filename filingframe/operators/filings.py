@@ -18,11 +18,14 @@ VERSION_KEY = ["cik", "tag", "ddate"]
 
 
 def clean_fact_condition(taxonomy_prefix: str = TAXONOMY_PREFIX, unit: str = UNIT,
-                         durations: Iterable[int] = DURATIONS):
-    """Whole-company facts of one taxonomy and unit, for a point in time or a full year."""
+                         durations: Iterable[int] = DURATIONS, whole_company: bool = True):
+    """Facts of one taxonomy and unit, for a point in time or a full year.
+
+    They are numbers of the whole company or, on request, of its segments.
+    """
     return (F.col("version").startswith(taxonomy_prefix)
             & F.col("value").isNotNull()
-            & F.col("segments").isNull()
+            & (F.col("segments").isNull() if whole_company else F.col("segments").isNotNull())
             & F.col("coreg").isNull()
             & (F.col("uom") == unit)
             & F.col("qtrs").isin(*list(durations)))

@@ -88,6 +88,38 @@ def industry_yoy_growth(totals: DataFrame) -> DataFrame:
     return g.select("year", "industry", "metric", "prev_value", "value", "change", "growth")
 
 
+def industry_growth_sources(labelled: DataFrame) -> DataFrame:
+    """Split each industry total's change from the year before by what its companies did.
+
+    ``continuing`` companies were in the industry in both years, ``entered`` ones
+    had no total of the metric anywhere the year before, ``departed`` ones have
+    none any more, and ``switched`` ones came from or went to other industries.
+    The four parts add up to the change exactly.
+
+    Each company total appears once as this year's and once, a year later, as last
+    year's, so both directions are compared in one grouping per company.
+    """
+    company = (labelled.where(F.col("year").rlike("^[0-9]{4}$"))
+               .groupBy("cik", "metric", F.col("year").cast("int").alias("year"), "industry").agg(F.sum("value").alias("value")))
+    current = company.select("cik", "metric", "year", "industry", F.col("value").alias("now"), F.lit(None).cast("decimal(38,4)").alias("before"))
+    previous = company.select("cik", "metric", F.col("year") + 1, "industry", F.lit(None).cast("decimal(38,4)"), "value")
+    both = current.union(previous).groupBy("cik", "metric", "year", "industry").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    anywhere = Window.partitionBy("cik", "metric", "year")  # a row per industry of one company
+    both = both.withColumns({"had_any": F.count("before").over(anywhere) > 0, "has_any": F.count("now").over(anywhere) > 0})
+    now, before = F.coalesce("now", F.lit(0)), F.coalesce("before", F.lit(0))
+    stayed = F.col("now").isNotNull() & F.col("before").isNotNull()
+    part = (F.when(stayed, "continuing").when(F.col("now").isNotNull() & ~F.col("had_any"), "entered")
+            .when(F.col("before").isNotNull() & ~F.col("has_any"), "departed").otherwise("switched"))
+    total = lambda which: F.coalesce(F.sum(F.when(F.col("part") == which, F.col("difference"))), F.lit(0)).cast("decimal(38,4)").alias(which)
+    return (both.withColumns({"part": part, "difference": (now - before).cast("decimal(38,4)")})
+            .groupBy("year", "industry", "metric")
+            .agg(F.sum("difference").alias("change"), *[total(p) for p in ("continuing", "entered", "departed", "switched")],
+                 F.count("now").alias("companies"), F.count("before").alias("companies_before"))
+            .where("companies > 0 and companies_before > 0")
+            .select(F.lpad(F.col("year").cast("string"), 4, "0").alias("year"), "industry", "metric",
+                    "change", "continuing", "entered", "departed", "switched"))
+
+
 def industry_rollup(totals: DataFrame) -> DataFrame:
     """Industry rows, per-year subtotals over industries and per-metric grand totals."""
     r = (totals.rollup("metric", "year", "industry")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from filingframe.functions import industry_code, period_year
 from filingframe.functions import period_date as period_date_of
-from filingframe.operators import audits, companies, filings as fl, industries, metrics, versions
+from filingframe.operators import audits, companies, filings as fl, forecasts, industries, metrics, patterns, segments, successors, tags, versions
 from filingframe.plans.model import FilingModel
 from filingframe.schemas import AMENDED_FORM, ANNUAL_FORM
 from filingframe.session import work_dir
-from filingframe.sources.tables import FilingTables
+from filingframe.sources.tables import FilingTables, read_table
 
 
 def model(spark: SparkSession, folder: str) -> FilingModel:
@@ -146,6 +146,11 @@ def industry_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.industry_yoy_growth(industry_fundamentals(spark, folder))
 
 
+def industry_growth_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change of each industry total by continuing, new, vanished and switching companies."""
+    return metrics.industry_growth_sources(model(spark, folder).labelled())
+
+
 def industry_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.industry_rollup(industry_fundamentals(spark, folder))
 
@@ -237,6 +242,22 @@ def company_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return companies.company_quarters(m.num, m.sub)
 
 
+def segment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's, product's or region's latest numbers and share of the company's."""
+    m = model(spark, folder)
+    return segments.segment_breakdown(m.num, m.sub, m.panel())
+
+
+def profit_forecast(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """Each company's profits of a year as forecast from earlier years, next to the actual ones."""
+    return forecasts.profit_forecast(company_year_metrics(spark, folder), year)
+
+
+def company_successors(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that may carry on the business of one whose registration ended."""
+    return successors.company_successors(read_table(spark, folder, "registrations"), model(spark, folder).classifier)
+
+
 def company_dimension(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Current record per company, kept by upserting filings into a company table keyed by cik."""
     from filingframe.streaming.upsert import company_table, upsert_companies
@@ -279,6 +300,25 @@ def tag_usage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.tag_usage(model(spark, folder).num)
 
 
+def tag_substitutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that carry the same numbers as a catalogue tag."""
+    return tags.tag_substitutes(company_panel(spark, folder))
+
+
+def tag_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that are the sum of two others in most statements."""
+    return tags.tag_sums(model(spark, folder).num)
+
+
+def filing_tag_patterns(spark: SparkSession, folder: str, patterns_path: str | None = None) -> DataFrame:
+    """Annual reports that leave out a tag which usually comes with others; the patterns are written as a table."""
+    m = model(spark, folder)
+    reports = patterns.TagReports(patterns.reported_tags(m.num, m.sub))
+    patterns_path = patterns_path or work_dir(spark, "tag_patterns")
+    reports.patterns().write.parquet(patterns_path)
+    return reports.broken(spark.read.parquet(patterns_path))
+
+
 def filing_lag(spark: SparkSession, folder: str) -> DataFrame:
     return audits.filing_lag(model(spark, folder).sub)
 
