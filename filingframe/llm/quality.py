@@ -57,7 +57,7 @@ def shape_counts(texts: list[str | None]) -> np.ndarray:
     at = 0
     for block in text_blocks(texts):
         hashes, offsets = word_hashes(block)
-        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+        for data, start, end in zip(block, offsets[:-1], offsets[1:], strict=True):
             own = hashes[start:end]
             if len(own) > 1:
                 for i, terms in enumerate((own, own[1:] * np.uint64(3) + own[:-1])):
@@ -124,8 +124,8 @@ def train(documents: DataFrame, labels: DataFrame, learned: Column, max_rows: in
 
     ``learned`` is a condition on the rows of ``labels``.
     """
-    rows = (training_texts(documents, labels, "quality", learned, max_rows)
-            .mapInArrow(_count_rows, "label int, counts binary").collect())
+    rows = sorted(training_texts(documents, labels, "quality", learned, max_rows)
+                  .mapInArrow(_count_rows, "label int, counts binary").collect())  # Spark's order varies, the model must not
     counts = np.array([np.frombuffer(r["counts"], dtype=np.float16) for r in rows], dtype=np.float32)
     return fit(np.expm1(counts), np.array([r["label"] for r in rows]))
 

@@ -115,8 +115,8 @@ def train(documents: DataFrame, labels: DataFrame, learned: Column,
 
     ``learned`` is a condition on the rows of ``labels``.
     """
-    rows = (training_texts(documents, labels, "toxic", learned, max_rows)
-            .mapInArrow(_term_rows, "label int, terms binary").collect())
+    rows = sorted(training_texts(documents, labels, "toxic", learned, max_rows)
+                  .mapInArrow(_term_rows, "label int, terms binary").collect())  # Spark's order varies, the model must not
     return fit([np.frombuffer(r["terms"], dtype=np.int32) for r in rows], np.array([r["label"] for r in rows]))
 
 

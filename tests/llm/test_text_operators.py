@@ -242,3 +242,20 @@ def test_every_host_ending_has_its_own_block_rate(spark):
     pages = spark.createDataFrame([("http://new.end299/",), ("http://new.end0/",), ("http://new.other/",)], "url string")
     rates = {r.url: r._features[-1] for r in model.features(pages).collect()}
     assert rates == pytest.approx({"http://new.end299/": (10 + 20 / 6) / 30, "http://new.end0/": 20 / 6 / 30, "http://new.other/": 1 / 6})
+
+
+def test_quality_of_a_text_does_not_depend_on_its_batch():
+    texts = [prose(i, 10 + 40 * i) for i in range(12)] + ["", None, "word word word " * 50]
+    together = quality.shape_counts(texts)
+    assert all((together[i] == quality.shape_counts([t])[0]).all() for i, t in enumerate(texts))
+
+
+@pytest.mark.parametrize("model", [toxicity, quality])
+def test_models_do_not_depend_on_row_order(spark, model):
+    texts = [f"{'vile ' * (i % 2)}{prose(i, 30)}{'!!' * (i % 3)}" for i in range(80)]
+    table = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(80)], "doc_id long, quality int, toxic int")
+    score = quality.score_quality if model is quality else toxicity.score_toxicity
+    runs = [[r[-1] for r in score(table, model.train(rows, labels, F.lit(True))).orderBy("doc_id").collect()]
+            for rows in (table, table.orderBy(F.desc("doc_id")).coalesce(1), table.repartition(7))]
+    assert runs[0] == runs[1] == runs[2]
