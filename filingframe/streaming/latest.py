@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from filingframe.operators.industries import IndustryClassifier
 from filingframe.operators.metrics import industry_totals, label_facts
 from filingframe.schemas import METRIC_CATALOGUE
 from filingframe.sources.csv_files import write_csv
-from filingframe.streaming.keyed_table import KeyedTable
+from filingframe.streaming.keyed_table import KeyedTable, read_existing
 
 FACT_FIELDS = ["quarter", "adsh", "tag", "ddate", "value"]
 FILING_FIELDS = ["quarter", "adsh", "cik", "sic", "filed"]
@@ -56,19 +55,15 @@ class LatestFactsMaintainer:
 
     spark: SparkSession
     state_dir: str
-    buckets: int = 16
 
     def __post_init__(self):
         self.state_dir = self.state_dir.rstrip("/")
         self.table = KeyedTable(self.spark, f"{self.state_dir}/latest", ["cik", "tag", "ddate"],
-                                ["filed", "adsh", "value", "sic"], [], self.buckets)
+                                ["filed", "adsh", "value", "sic"], [])
 
     def _seen(self, kind: str, before_batch: int, quarters: list[str]) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.state_dir}/seen_{kind}")
-        except AnalysisException:
-            return None
-        return df.where((F.col("batch") < before_batch) & F.col("quarter").isin(quarters)).drop("batch")
+        df = read_existing(self.spark, f"{self.state_dir}/seen_{kind}")
+        return df and df.where((F.col("batch") < before_batch) & F.col("quarter").isin(quarters)).drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int, before_merge=None) -> None:
         """Handle one micro-batch; ``before_merge(updates, batch_id)`` sees the
@@ -124,10 +119,8 @@ def stream_latest_facts(num_stream: DataFrame, sub_stream: DataFrame, state_dir:
 
 def _partitions(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of a partition column present under ``path`` (from the file listing)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return set()
+    rows = read_existing(spark, path)
+    files = rows.inputFiles() if rows else []
     return {part[len(column) + 1:] for f in files for part in f.split("/") if part.startswith(f"{column}=")}
 
 

@@ -48,15 +48,14 @@ COMPANY_ORDER = ["filed", "accepted", "adsh"]
 COMPANY_VALUES = ["name", "sic", "countryba", "stprba"]
 
 
-def upsert_companies(spark: SparkSession, sub_rows: DataFrame, table_dir: str, buckets: int = 16) -> None:
+def upsert_companies(spark: SparkSession, sub_rows: DataFrame, table_dir: str) -> None:
     """Upsert filing rows into the company table keyed by cik.
 
     A row replaces the held one only when it is later by (filed, accepted,
     adsh), so an older filing never overwrites a newer one and applying the
     filings in any grouping or order gives the same table.
     """
-    table = KeyedTable(spark, f"{table_dir.rstrip('/')}/companies", ["cik"], COMPANY_ORDER, COMPANY_VALUES,
-                       buckets)
+    table = KeyedTable(spark, f"{table_dir.rstrip('/')}/companies", ["cik"], COMPANY_ORDER, COMPANY_VALUES)
     table.merge(sub_rows.select("cik", *COMPANY_ORDER, *COMPANY_VALUES))
 
 

@@ -234,3 +234,14 @@ def test_code_texts_and_impossible_dates(spark):
     rows = dates.select(period_year("ddate"), period_date("ddate")).collect()
     assert [r[0] for r in rows] == ["2020", "2020", "2019"]
     assert [r[1] is None for r in rows] == [True, False, True]
+
+
+def test_wide_archives_give_the_text_rows(spark, tmp_path):
+    head = [*(f"extra{i}" for i in range(140)), *NUM_B]
+    body = "\t".join(head) + "\n" + "\t".join(ROW1.get(c, "x") for c in head) + "\n"
+    (tmp_path / "zips").mkdir()
+    (tmp_path / "text/2020_Q1").mkdir(parents=True)
+    _zip(tmp_path / "zips/2020q1.zip", {"num.txt": body})
+    (tmp_path / "text/2020_Q1/num.txt").write_text(body)
+    rows, plain = archives.scan_archive_facts(spark, str(tmp_path / "zips")), text.scan_facts(spark, str(tmp_path / "text"))
+    assert rows.select(*sorted(rows.columns)).collect() == plain.select(*sorted(rows.columns)).collect() and rows.count() == 1

@@ -11,6 +11,7 @@ from filingframe.operators.industries import IndustryClassifier
 from filingframe.plans import queries
 from filingframe.schemas import NUM_COLUMNS, SUB_COLUMNS, struct_of
 from filingframe.streaming import latest, upsert
+from filingframe.streaming.keyed_table import RUNS_PER_LEVEL, KeyedTable
 
 QUARTER = [("quarter", T.StringType())]
 
@@ -122,3 +123,55 @@ def test_company_upserts_by_quarter_equal_one_pass(spark, sf001, tmp_path):
     want = company_dimension(sub, clf).select("cik", "name", "sic", "industry", "countryba", "stprba",
                                               "last_filed")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _stop_once(monkeypatch, at):
+    """Make the ``at``-th publication of a run fail, as if the job stopped right after writing it."""
+    publish, calls = KeyedTable._publish, []
+
+    def stopping(self, version, runs):
+        calls.append(version)
+        if len(calls) == at:
+            raise RuntimeError("stopped")
+        publish(self, version, runs)
+
+    monkeypatch.setattr(KeyedTable, "_publish", stopping)
+
+
+def test_stop_between_write_and_publication_loses_nothing(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], ["version"], ["name"])
+    rows = lambda *r: spark.createDataFrame(r, "id long, version int, name string")
+    with pytest.raises(FileNotFoundError):
+        table.snapshot()
+    table.merge(rows((1, 1, "a"), (2, 5, "b"), (2, 4, "older")))
+    _stop_once(monkeypatch, 1)
+    update = rows((1, 2, "c"), (3, 1, "d"), (2, 1, "oldest"))
+    with pytest.raises(RuntimeError):
+        table.merge(update)
+    assert sorted(map(tuple, table.snapshot().collect())) == [(1, 1, "a"), (2, 5, "b")]
+    assert sorted((r.id, r.old and r.old.name) for r in table.changes(update).collect()) == [(1, "a"), (3, None)]
+    for _ in range(2):
+        table.merge(update)
+        assert sorted(map(tuple, table.snapshot().collect())) == [(1, 2, "c"), (2, 5, "b"), (3, 1, "d")]
+
+
+def test_small_batches_leave_large_runs_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], ["version"], [])
+    for i in range(2 * RUNS_PER_LEVEL + 1):
+        table.merge(spark.range(3).selectExpr("id + %d as id" % (3 * i), "1 as version"))
+    levels = [level for _, level in table._published()[1]]
+    assert sorted(levels) == [0, 1, 1] and table.snapshot().count() == 3 * (2 * RUNS_PER_LEVEL + 1)
+
+
+def test_stream_stopped_during_a_merge_resumes_without_loss(spark, small, tmp_path, monkeypatch):
+    folder, _, num_paths, sub_paths = small
+    root = str(tmp_path)
+    _feed(num_paths, f"{root}/num-in", len(num_paths))
+    _feed(sub_paths, f"{root}/sub-in", len(sub_paths))
+    with monkeypatch.context() as patched:
+        _stop_once(patched, 3)
+        with pytest.raises(Exception, match="stopped"):
+            latest.stream_latest_facts(*_streams(spark, root), f"{root}/state")
+    result = latest.stream_latest_facts(*_streams(spark, root), f"{root}/state")
+    want = queries.latest_facts(spark, folder)
+    assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
