@@ -9,7 +9,7 @@ their sets' Jaccard similarity is 0.75 or more.
    each value of each chunk in turn enumerates those errors, so such a pair
    shares at least one of 80 keys.
 3. Documents that share a key are candidates. In a small group all pairs are;
-   in a large one each member meets the group's first member only.
+   of large ones each member meets the first member of one of them.
 4. Candidates are confirmed on their full shingle sets.
 5. Members of large groups that are still in different components meet again
    by their rarest shingles. Similar sets must share one of these, so a passage
@@ -40,6 +40,8 @@ CHUNK_VALUES = 5
 SMALL_GROUP = 8
 #: Members of a large group that all others meet at a time.
 PIVOTS = 6
+#: Pairs with such members that each node gets at a time, over all its groups.
+PIVOT_PAIRS = 4
 #: Shingles that a block of sets holds on average when blocks are compared.
 BLOCK_SHINGLES = 1 << 18
 
@@ -129,8 +131,14 @@ def _groups(members: DataFrame) -> DataFrame:
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    """All pairs of small groups, and each member of a large group with its first member."""
-    to_first = groups.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    """All pairs of small groups, and one pair of each member of large groups.
+
+    Every comparison sends a full set, and a text may be in dozens of large groups.
+    Members that their one pair leaves in different components meet again later.
+    """
+    to_first = groups.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"), "size")
+    of_large = to_first.where(F.col("size") > SMALL_GROUP).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    to_first = to_first.where(F.col("size") <= SMALL_GROUP).select("a", "b").unionByName(of_large)
     small = (groups.where(F.col("size").between(3, SMALL_GROUP) & (F.col("node") != F.col("first")))
              .groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")))
     pairs = (small.select(F.posexplode("nodes").alias("at", "a"), "nodes")
@@ -151,8 +159,10 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     pivots = members.groupBy("key").agg(*[
         F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(i))).alias(f"pivot{i}") for i in range(PIVOTS)])
     pivots = pivots.select("key", F.explode(F.array_distinct(F.array(*[f"pivot{i}" for i in range(PIVOTS)]))).alias("pivot"))
-    return (members.join(pivots.hint("merge"), "key").where("label <> pivot.label")
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+    pairs = members.join(pivots.hint("merge"), "key").where("label <> pivot.label")
+    chosen = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("pivot.node"), "pivot.node"))), 1, PIVOT_PAIRS)
+    pairs = pairs.groupBy("node").agg(chosen.alias("pivots")).select("node", F.explode("pivots.node").alias("pivot"))
+    return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
 def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -238,26 +248,6 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return settled(pairs.join(a.hint("merge"), "a").join(b.hint("merge"), "b").mapInArrow(_confirm, "a long, b long"))
 
 
-def _open_pairs(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components."""
-    of_a = labels.select(F.col("node").alias("a"), F.col("label").alias("a_label"))
-    of_b = labels.select(F.col("node").alias("b"), F.col("label").alias("b_label"))
-    return (pairs.join(of_a.hint("merge"), "a", "left").join(of_b.hint("merge"), "b", "left")
-            .where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b"))
-
-
-def _connect(pairs: DataFrame, sets: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The components after all similar ``pairs`` are linked too.
-
-    Each comparison sends a full set. So one pair of each node goes first, and
-    then only those whose ends are still in different components.
-    """
-    still_open = pairs if labels is None else _open_pairs(pairs, labels)
-    links = _links(still_open.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets)
-    labels = connected_components(links) if labels is None else add_edges(labels, links)
-    return add_edges(labels, _links(_open_pairs(pairs, labels), sets))
-
-
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Assign each document to its group of near duplicates.
 
@@ -276,17 +266,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = _groups(members)
     pairs = settled(_candidates(groups))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    labels = _connect(pairs, _sets_of(texts, nodes))
+    labels = connected_components(_links(pairs, _sets_of(texts, nodes)))
 
     open_members = _open_members(groups, labels)
     if open_members.take(1):
         sets = _sets_of(texts, open_members)
         rare = _groups(_rare_members(sets))
-        labels = _connect(settled(_candidates(rare)), sets, labels)
+        labels = add_edges(labels, _links(_candidates(rare), sets))
         left = _open_members(rare, labels)
         before = None
         while left.take(1) and before != (before := labels.select("label").distinct().count()):
-            labels = _connect(settled(_pivot_pairs(left)), sets, labels)
+            labels = add_edges(labels, _links(_pivot_pairs(left), sets))
             left = _open_members(rare, labels)
         if left.take(1):
             labels = add_edges(labels, _remaining_links(left, sets))
