@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from filingframe.llm.tables import settled
 
@@ -11,32 +12,38 @@ from filingframe.llm.tables import settled
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of ``edges`` (``a``, ``b``) with its component's smallest node.
 
-    In each round every node joins its smallest neighbour and the edges shrink
-    to those between different labels, until none is left. Returns ``node`` and
-    ``label``; nodes without an edge do not appear. No edges give no rows.
-
-    The many small joins are sort-merge joins: each broadcast would stay in the
-    driver's memory until all of them are done.
+    Each edge points from its larger node to the smaller one, its parent. While
+    a node has several parents, it keeps the smallest and the others are tied
+    to that one, so edges never grow in number. What is left are trees, whose
+    nodes then skip to their parent's parent until all point to the root.
+    Nodes should be hashes: their random order keeps the trees flat. Returns
+    ``node`` and ``label``; nodes without an edge do not appear. No edges give
+    no rows.
+
+    Equal edges are merged before each shuffle by node, so a node that many
+    others are tied to does not load one task. Joins are sort-merge joins: each
+    broadcast would stay in the driver's memory until all of them are done.
     """
-    open_edges = settled(edges.select("a", "b").where("a <> b").distinct())
-    labels = None
-    while open_edges.take(1):
-        both = open_edges.unionByName(open_edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = settled(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")))
-        if labels is None:
-            labels = nearest
-        else:
-            step = nearest.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            labels = settled(labels.join(step.hint("merge"), "label", "left")
-                             .select("node", F.coalesce("next", "label").alias("label")))
-        start = nearest.select(F.col("node").alias("a"), F.col("label").alias("from_label"))
-        end = nearest.select(F.col("node").alias("b"), F.col("label").alias("to_label"))
-        open_edges = settled(open_edges.join(start.hint("merge"), "a").join(end.hint("merge"), "b").where("from_label <> to_label")
-                             .select(F.least("from_label", "to_label").alias("a"),
-                                     F.greatest("from_label", "to_label").alias("b")).distinct())
-    if labels is None:
-        return open_edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return labels
+    parents = Window.partitionBy("node").orderBy("parent")
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    moved = True
+    while moved:
+        ranked = links.distinct().select("node", "parent", F.first("parent").over(parents).alias("least"))
+        several = F.col("parent") != F.col("least")
+        links = settled(ranked.select(F.when(several, F.col("parent")).otherwise(F.col("node")).alias("node"),
+                                      F.col("least").alias("parent"), several.alias("moved")))
+        moved = links.where("moved").count() > 0
+        links = links.select("node", "parent")
+    labels, moved = links.withColumnRenamed("parent", "label"), True
+    while moved:
+        above = labels.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        labels = settled(labels.join(above.hint("merge"), "label", "left")
+                         .select("node", F.coalesce("above", "label").alias("label"), F.col("above").isNotNull().alias("moved")))
+        moved = labels.where("moved").count() > 0
+        labels = labels.select("node", "label")
+    # The roots point to nothing yet.
+    roots = labels.select(F.col("label").alias("node"), "label").distinct()
+    return labels.unionByName(roots)
 
 
 def add_edges(labels: DataFrame, edges: DataFrame) -> DataFrame:

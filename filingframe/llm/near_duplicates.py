@@ -13,9 +13,8 @@ their sets' Jaccard similarity is 0.75 or more.
 4. Candidates are confirmed on their full shingle sets.
 5. Members of large groups that are still in different components meet again
    by their rarest shingles. Similar sets must share one of these, so a passage
-   that many documents quote brings no pairs together. A few members of each
-   group meet all others until that joins no more components; only then are the
-   groups that still span different components compared whole, block by block.
+   that many documents quote brings no pairs together. Groups that still span
+   different components after that are compared whole, block by block.
 """
 
 from __future__ import annotations
@@ -38,8 +37,6 @@ CHUNKS = 16
 CHUNK_VALUES = 5
 #: Groups up to this size give all their pairs.
 SMALL_GROUP = 8
-#: Members of a large group that all others meet at a time.
-PIVOTS = 6
 #: Shingles that a block of sets holds on average when blocks are compared.
 BLOCK_SHINGLES = 1 << 18
 
@@ -146,15 +143,6 @@ def _open_members(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return settled(large.join(split.select("key").hint("merge"), "key"))
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Pair each member with some fixed members of its group that are in other components."""
-    pivots = members.groupBy("key").agg(*[
-        F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(i))).alias(f"pivot{i}") for i in range(PIVOTS)])
-    pivots = pivots.select("key", F.explode(F.array_distinct(F.array(*[f"pivot{i}" for i in range(PIVOTS)]))).alias("pivot"))
-    return (members.join(pivots.hint("merge"), "key").where("label <> pivot.label")
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
-
-
 def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The links between different components of a group, found by comparing blocks of sets.
 
@@ -264,10 +252,6 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         rare = _groups(_rare_members(sets))
         labels = add_edges(labels, _links(_candidates(rare), sets))
         left = _open_members(rare, labels)
-        before = None
-        while left.take(1) and before != (before := labels.select("label").distinct().count()):
-            labels = add_edges(labels, _links(_pivot_pairs(left), sets))
-            left = _open_members(rare, labels)
         if left.take(1):
             labels = add_edges(labels, _remaining_links(left, sets))
 

@@ -12,10 +12,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder once and go on from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write the rows to the shared checkpoint folder once and go on from there.
+
+    The shuffle files behind them are of no more use then, and are freed at once
+    rather than when the driver next collects its garbage.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # the setting holds for data frames made under it
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def digest(text: Column) -> Column:
