@@ -122,7 +122,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel) -> DataFram
     Columns of those names are replaced.
     """
     added = ["host", "path", "rule", "verdict"]
-    rows = pages.select(*[f"`{c}`" for c in pages.columns if c not in added])
+    # One struct holds the caller's columns, so none clashes with those the model adds.
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in added]).alias("_row"), "url")
     rows = rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.lit(False)
@@ -130,8 +131,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel) -> DataFram
         rows = model.trees.transform(model.features(rows))
         blocked = F.col(model.trees.getPredictionCol()) == 1
     verdict = F.coalesce("_rule.verdict", F.when(blocked, "block").otherwise("allow"))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in added]
-    return rows.select(*kept, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"))
+    return rows.select("_row.*", "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def labelled_by_rules(pages: DataFrame, rules: list[Rule]) -> DataFrame:

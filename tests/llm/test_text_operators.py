@@ -236,6 +236,19 @@ def test_url_rules_and_model(spark):
     assert all(r.verdict == "allow" for r in url_filter.judge_urls(more, [], nothing).collect())
 
 
+def test_pages_keep_columns_named_like_those_of_the_model(spark):
+    learned = [(f"http://site{i}.org/{'cheap-pills' if i % 2 else 'a'}/{i}", i % 2) for i in range(200)]
+    model = url_filter.train(spark.createDataFrame(learned, "url string, blocked int"))
+    names = ["prediction", "probability", "rawPrediction", "_features", "_depth", "_rule", "_row", "_suffix"]
+    pages = spark.createDataFrame([("http://new.org/cheap-pills/7", *names), (None, *names)], ["url", *names])
+    judged = url_filter.judge_urls(pages, [], model)
+    assert judged.columns == ["url", *names, "host", "path", "rule", "verdict"]
+    rows = judged.collect()
+    assert len(rows) == 2 and all([r[n] for n in names] == names for r in rows)
+    assert {r.url: r.verdict for r in rows}["http://new.org/cheap-pills/7"] == "block"
+    assert url_filter.judge_urls(pages.limit(0), [], model).count() == 0
+
+
 def test_every_host_ending_has_its_own_block_rate(spark):
     learned = [(f"http://site{i}.end{i % 300}/", int(i % 300 >= 250)) for i in range(3000)]
     model = url_filter.train(spark.createDataFrame(learned, "url string, blocked int"), max_rows=500)
