@@ -37,21 +37,22 @@ def tag_sums(num: DataFrame) -> DataFrame:
     """Tags whose number is the exact sum of two others in most statements that hold all three.
 
     A statement is one filing's whole-company numbers for one date and duration;
-    tags with several values or zero are left out of it. Pairs of a statement's
-    tags look their sum up among its values. Only triples found that way are then
-    counted in all statements. No statement is gathered into one row, so the joins
-    can split the largest filing.
+    tags with several values or zero are left out of it. Each statement is one row
+    with at most one number per tag, so its pairs of tags are compared where the
+    row lies and never shuffled. Only triples found that way are then counted in
+    all statements. They are named by tags, of which a taxonomy has a fixed number,
+    so every task may hold the list.
     """
     held = (clean_facts(num).groupBy(*STATEMENT, "tag").agg(F.min("value").alias("value"), F.max("value").alias("most"))
-            .where("value = most and value <> 0").select(*STATEMENT, "tag", F.col("value").cast("decimal(29,4)").alias("value")))
-    a = held.withColumnsRenamed({"tag": "part_a", "value": "a"})
-    b = held.withColumnsRenamed({"tag": "part_b", "value": "b"})
-    pairs = a.join(b, STATEMENT).where("part_a < part_b")
+            .where("value = most and value <> 0").select(*STATEMENT, F.struct("tag", F.col("value").cast("decimal(29,4)").alias("value")).alias("number")))
+    statements = held.groupBy(*STATEMENT).agg(F.collect_list("number").alias("held"))
+    pairs = (statements.select("held", F.explode("held").alias("a")).select("held", "a", F.explode("held").alias("b"))
+             .where("a.tag < b.tag").select("held", F.col("a.tag").alias("part_a"), F.col("b.tag").alias("part_b"),
+                                            (F.col("a.value") + F.col("b.value")).cast("decimal(29,4)").alias("sum")))
     triple = ["total", "part_a", "part_b"]
-    exact = (pairs.select(*STATEMENT, "part_a", "part_b", (F.col("a") + F.col("b")).cast("decimal(29,4)").alias("value"))
-             .join(held.withColumnRenamed("tag", "total"), [*STATEMENT, "value"])
+    exact = (pairs.where(F.array_contains("held.value", F.col("sum")))
+             .select("part_a", "part_b", F.explode(F.filter("held", lambda number: number["value"] == F.col("sum"))["tag"]).alias("total"))
              .groupBy(*triple).agg(F.count(F.lit(1)).alias("sums")))
-    together = (pairs.select(*STATEMENT, "part_a", "part_b").join(exact, ["part_a", "part_b"])
-                .join(held.select(*STATEMENT, F.col("tag").alias("total")), [*STATEMENT, "total"]))
+    together = pairs.join(F.broadcast(exact), ["part_a", "part_b"]).where(F.array_contains("held.tag", F.col("total")))
     return (together.groupBy(*triple).agg(F.count(F.lit(1)).alias("statements"), F.max("sums").alias("sums"))
             .where("2 * sums > statements"))

@@ -70,6 +70,12 @@ def test_sums_must_hold_in_most_statements(spark):
     assert [tuple(r) for r in tag_sums(facts(spark, rows)).collect()] == [("Total", "Debt", "Own", 3, 2)]
 
 
+def test_pairs_of_tags_are_compared_without_a_shuffle(spark):
+    plan = tag_sums(facts(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "rightHint=(strategy=broadcast)" in joins[0]
+
+
 @pytest.fixture(scope="module")
 def yearly(spark):
     """Profits that grow by a tenth a year, with losses now and then, up to 2023."""
