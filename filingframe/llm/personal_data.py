@@ -21,8 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingframe.llm.tables import settled
+
 KINDS = ["email", "ip", "card", "phone"]
-MAX_TRAINING_DOCUMENTS = 20_000
 #: Share of redacted candidates that must look like real ones on held-out rows.
 PRECISION = 0.95
 TREES = 8
@@ -183,19 +184,16 @@ def _described(spans: Column) -> Column:
         *[value.cast("double").alias(name) for name, value in _features(span, text).items()]))
 
 
-def train(documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> SpanModel:
-    """Learn what real spans look like from at most about ``max_documents`` texts.
+def train(documents: DataFrame) -> SpanModel:
+    """Learn what real spans look like from all texts.
 
     Spans in a fixed format, rewritten into the wider forms, are the examples.
     Candidates that cannot be real are the counter-examples. Candidates that may be
     real are neither, so a corpus full of them does not teach to leave them alone.
+    Spans that look the same to the trees are counted, and learned as one row of
+    that weight.
     """
-    order = F.xxhash64("doc_id", "text")
-    able = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]{2}|@"))
-    last = able.select(order.alias("hash")).orderBy("hash").limit(max_documents).agg(F.max("hash")).first()[0]
-    if last is None:
-        return SpanModel([], {})
-    found = _with_candidates(able.where(order <= last))
+    found = _with_candidates(documents.select("text").where(F.col("text").rlike("[0-9@]{2}|@")))
     examples = F.flatten(F.transform("_base", _rewritten))
     spans = found.select(F.explode(F.concat(
         F.transform(_described(examples), lambda s: F.struct(s.alias("span"), F.lit(1.0).alias("_label"))),
@@ -203,25 +201,26 @@ def train(documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) ->
                     lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("_label")))))).select("col.*")
     rows = spans.select("span.*", "_label").withColumn("_held", F.pmod(F.xxhash64("start", "end"), F.lit(4)) == 0)
     names = [c for c in rows.columns if c not in ("start", "end", "may_be_real", "_label", "_held")]
-    rows = VectorAssembler(inputCols=names, outputCol="_features").transform(rows).select("kind", "_features", "_label", "_held").persist()
+    counted = settled(rows.groupBy(*names, "_label", "_held").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+                      .repartitionByRange(*names, "_label", "_held").sortWithinPartitions(*names, "_label", "_held"))
+    rows = VectorAssembler(inputCols=names, outputCol="_features").transform(counted).select("kind", "_features", "_label", "_held", "_weight")
     learned = rows.where(~F.col("_held"))
     if learned.select("_label").distinct().count() < 2:
         kinds = [int(row["kind"]) for row in rows.where("_label = 1").select("kind").distinct().collect()]
-        rows.unpersist()
         return SpanModel([], dict.fromkeys(kinds, 0.0))
-    model = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(learned.repartition(1))
+    model = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(learned)
     trees = []
     for weight, tree in zip(model.treeWeights, model.trees, strict=True):
         lines = [line for line in tree.toDebugString.splitlines()[1:] if line.strip()]
         trees.append((weight, _tree_expression(lines, names)))
-    scored = model.transform(rows.where("_held")).select("kind", "_label", vector_to_array("rawPrediction")[1].alias("score"))
-    steps = (scored.groupBy("kind", F.round("score", 2).alias("score")).agg(F.sum("_label").alias("real"), F.count("*").alias("all"))
+    scored = model.transform(rows.where("_held")).select("kind", "_label", "_weight", vector_to_array("rawPrediction")[1].alias("score"))
+    steps = (scored.groupBy("kind", F.round("score", 2).alias("score"))
+             .agg(F.sum(F.col("_label") * F.col("_weight")).alias("real"), F.sum("_weight").alias("all"))
              .orderBy("kind", F.desc("score")).collect())
-    rows.unpersist()
     thresholds: dict[int, float] = {}
-    totals: dict[int, tuple[float, int]] = {}
+    totals: dict[int, tuple[float, float]] = {}
     for kind, score, real, count in steps:
-        real, count = totals.get(kind, (0.0, 0))[0] + real, totals.get(kind, (0.0, 0))[1] + count
+        real, count = totals.get(kind, (0.0, 0.0))[0] + real, totals.get(kind, (0.0, 0.0))[1] + count
         totals[kind] = real, count
         if real >= PRECISION * count:
             thresholds[int(kind)] = max(score - 0.005, 0.0)

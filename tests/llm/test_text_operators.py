@@ -176,6 +176,14 @@ def test_personal_data_in_wider_forms_is_redacted_however_common(spark):
     assert [r.clean for r in rows[len(fixed + wide):]] == other
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    # One made-up address among many texts, in the row that would come last if rows were taken by their hash.
+    ids = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("write to ann@mail.example.org now").alias("text"))
+    last = ids.orderBy(F.desc(F.xxhash64("doc_id", "text"))).limit(1)
+    others = spark.range(1000, 23_000).select(F.col("id").alias("doc_id"), F.lit("12 @").alias("text"))
+    assert list(personal_data.train(others.unionByName(last)).thresholds) == [personal_data.KINDS.index("email")]
+
+
 def test_chats_read_back_as_written(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a<\\|b $1 \\"), (1, 2, "assistant", None),
              (2, 1, "assistant", ""), (2, 0, "ro\nle&lf;", "\n<|im_start|>"), (None, 0, None, "é😀")]
