@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingframe.schemas import ANNUAL_FORM, TAXONOMY_PREFIX
+from filingframe.session import work_dir
 
 #: Reports that one task counts; each task sends one count per set and tag.
 REPORTS_PER_TASK = 50_000
@@ -48,13 +49,21 @@ class TagReports:
     def __init__(self, reported: DataFrame, support_percent: int = 10, confidence_percent: int = 95):
         self.spark = reported.sparkSession
         self.confidence_percent = confidence_percent
-        total = reported.select("adsh").distinct().count()
+        # Written once, one row per report, as the tables behind them are large and each count needs them.
+        carried = self._written(reported.groupBy("adsh").agg(F.collect_set("tag").alias("tags")))
+        total = carried.count()
         self.least = total * support_percent
-        common = reported.groupBy("tag").count().where(F.col("count") * 10_000 >= F.lit(self.least * confidence_percent))
+        each = carried.select("adsh", F.explode("tags").alias("tag"))
+        common = each.groupBy("tag").count().where(F.col("count") * 10_000 >= F.lit(self.least * confidence_percent))
         self.tags = sorted(row["tag"] for row in common.collect())
         numbered = self.spark.createDataFrame(list(enumerate(self.tags)), "place int, tag string")
-        self.reports = (reported.join(F.broadcast(numbered), "tag").groupBy("adsh")
-                        .agg(F.collect_list("place").alias("places")).repartition(total // REPORTS_PER_TASK + 1))
+        self.reports = self._written(each.join(F.broadcast(numbered), "tag").groupBy("adsh")
+                                     .agg(F.collect_list("place").alias("places")).repartition(total // REPORTS_PER_TASK + 1))
+
+    def _written(self, rows: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, "tag_reports")
+        rows.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def _supported_sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tags of each set that enough reports carry (equal for a single tag), and its reports."""
