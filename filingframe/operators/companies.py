@@ -9,7 +9,7 @@ from filingframe.functions import industry_code, period_date
 from filingframe.functions.columns import real_date
 from filingframe.operators.filings import clean_facts
 from filingframe.operators.industries import IndustryClassifier
-from filingframe.operators.metrics import _pivot_metrics, year_over_year
+from filingframe.operators.metrics import _pivot_metrics, growth
 from filingframe.schemas import ANNUAL_FORM
 
 
@@ -19,10 +19,17 @@ def company_year_metrics(labelled: DataFrame) -> DataFrame:
 
 
 def company_yoy_growth(panel: DataFrame) -> DataFrame:
-    """Year-over-year change of each company's yearly total of each tag."""
-    totals = panel.groupBy("cik", "tag", "year").agg(F.sum("value").alias("value"))
-    g = year_over_year(totals, ["cik", "tag"])
-    return g.select("cik", "tag", "year", "prev_value", "value", "change", "growth")
+    """Year-over-year change of each company's yearly total of each tag.
+
+    The years of a company's tag are dealt to one task once, where they are summed
+    and each is compared with the one before it.
+    """
+    totals = (panel.where(F.col("cik").isNotNull() & F.col("tag").isNotNull()).select("cik", "tag", "year", "value").repartition("cik", "tag")
+              .groupBy("cik", "tag", "year").agg(F.sum("value").alias("value")).withColumn("_y", F.col("year").try_cast("int")))
+    years = Window.partitionBy("cik", "tag").orderBy("_y")
+    both = (totals.withColumns({"prev_value": F.lag("value").over(years), "_before": F.lag("_y").over(years)})
+            .where(F.col("_before") == F.col("_y") - 1).withColumn("change", F.col("value") - F.col("prev_value")))
+    return both.select("cik", "tag", "year", "prev_value", "value", "change", growth())
 
 
 def top_companies(metrics: DataFrame, k: int = 10) -> DataFrame:

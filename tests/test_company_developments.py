@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filingframe.operators.audits import repeated_facts
+from filingframe.operators.companies import company_yoy_growth
 from filingframe.operators.forecasts import profit_forecast
 from filingframe.operators.industries import IndustryClassifier
 from filingframe.operators.metrics import industry_growth_sources
+from filingframe.operators.patterns import TagReports
 from filingframe.operators.segments import segment_breakdown
 from filingframe.operators.successors import company_successors
 from filingframe.operators.tags import tag_substitutes, tag_sums
@@ -144,3 +147,29 @@ def test_successors_match_a_comparison_of_all_names(spark):
             and 5 * (d := edits(plain(x), plain(y))) <= max(len(plain(x)), len(plain(y)))]
     got = company_successors(table, IndustryClassifier.from_lines(lines))
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 20
+
+
+def joins(df):
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+
+
+def test_repeated_facts_compare_only_rows_whose_hash_repeats(spark):
+    rows = [("f1", "A", 1, None, 5), ("f1", "A", 1, None, 5), ("f1", "A", 1, "x", 5), ("f2", "A", 1, None, 5), ("f2", "B", 1, "y", 0)] + [("f2", "B", 1, "y", 0)] * 2
+    got = repeated_facts(facts(spark, rows))
+    assert sorted((r.adsh, r.segments, r.copies) for r in got.collect()) == [("f1", None, 2), ("f2", "y", 3)]
+    assert len(joins(got)) == 1 and "rightHint=(strategy=broadcast)" in joins(got)[0]
+
+
+def test_yearly_growth_compares_years_without_a_join(spark):
+    rows = [(1, "A", "2019", 4), (1, "A", "2020", 5), (1, "A", "2020", 1), (1, "A", "2022", 9), (1, "B", "2021", 0), (1, "B", "2022", 3), (None, "A", "2019", 1), (None, "A", "2020", 1)]
+    panel = spark.createDataFrame([(c, t, y, Decimal(v)) for c, t, y, v in rows], "cik long, tag string, year string, value decimal(28,4)")
+    got = company_yoy_growth(panel)
+    assert sorted(map(tuple, got.collect())) == [(1, "A", "2020", 4, 6, 2, 0.5), (1, "B", "2022", 0, 3, 3, None)]
+    assert joins(got) == []
+
+
+def test_tags_of_reports_are_gathered_once(spark):
+    reported = spark.createDataFrame([("f1", "A"), ("f1", "B"), ("f2", "A"), ("f2", "B")], "adsh string, tag string")
+    reports = TagReports(reported)
+    assert reports.reports.inputFiles()
+    assert sorted(tuple(r) for r in reports.patterns().collect()) == [("A", None, "B", 2, 2), ("B", None, "A", 2, 2)]
