@@ -31,8 +31,10 @@ SEARCHED_SHARE = 0.8
 MAX_SAMPLE_ROWS = 100_000
 #: Vectors that one task puts into leaves, so that a leaf's blocks are few.
 BLOCK_ROWS = 8192
-#: Queries whose nearest vectors a task holds before it passes them on.
-HELD_QUERIES = 50_000
+#: Near vectors that a task holds before it keeps each query's nearest only.
+HELD_ROWS = 2_000_000
+#: Distances that are worked out at once.
+_PRODUCTS = 1 << 22
 
 
 @dataclass
@@ -104,6 +106,39 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def closest(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """At least the ``k`` nearest vectors of each query, ties included: places of both and the distance.
+
+    A product of matrices rules out most vectors. Distances are then worked out
+    from the vectors' differences, so rounding in the product changes nothing.
+    """
+    scale = max(np.abs(queries).max(), np.abs(vectors).max())
+    scaled = vectors / scale
+    squares = (scaled**2).sum(axis=1)
+    step = _PRODUCTS // len(vectors) + 1
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step] / scale
+        own = (some**2).sum(axis=1)
+        near = own[:, None] + squares - 2 * (some @ scaled.T)
+        last = np.partition(near, k - 1, axis=1)[:, k - 1] if len(vectors) > k else np.full(len(some), np.inf)
+        rounding = 32 * (vectors.shape[1] + 8) * np.finfo(np.float64).eps * (own + squares.max())
+        query, vector = np.nonzero(near <= (last + rounding)[:, None])
+        yield query + start, vector, np.sqrt(((vectors[vector] - queries[query + start]) ** 2).sum(axis=1))
+
+
+def first_of_each(keys: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` lowest scores of each key, ties by id; an id counts once."""
+    order = np.lexsort((scores, ids, keys))
+    keys, ids, scores = keys[order], ids[order], scores[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
+    keys, ids, scores = keys[new], ids[new], scores[new]
+    order = np.lexsort((ids, scores, keys))
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    place = np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+    order = order[place < k]
+    return keys[order], ids[order], scores[order]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_sample_rows: int = MAX_SAMPLE_ROWS) -> DataFrame:
     """Find each query's ``k`` nearest vectors by Euclidean distance.
 
@@ -132,57 +167,65 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_sampl
     sampled = _matrix(sample.toArrow()["embedding"].combine_chunks()) if sizes else np.zeros((0, 1))
     forest = distinct.sparkSession.sparkContext.broadcast(fit(sampled))
 
+    def pieces(leaves: np.ndarray, rows: np.ndarray, ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+        """One row for each leaf, with the ids and vectors of the rows in it."""
+        order = np.argsort(leaves, kind="stable")
+        edges = np.flatnonzero(np.diff(leaves[order], prepend=1))
+        members = np.split(rows[order], edges[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(leaves[order][edges]), pa.array([ids[m].tobytes() for m in members], pa.binary()),
+             pa.array([matrix[m].tobytes() for m in members], pa.binary())], names=["leaf", "ids", "matrix"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each leaf that the batch touches, with the ids and vectors in it."""
         for batch in batches:  # Spark's batches hold about as many rows as a task does
-            ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-            leaves = forest.value.leaves_of(matrix).ravel()
-            order = np.argsort(leaves, kind="stable")
-            edges = np.flatnonzero(np.diff(leaves[order], prepend=1))
-            members = np.split(order // TREES, edges[1:])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaves[order][edges]), pa.array([ids[m].tobytes() for m in members], pa.binary()),
-                 pa.array([matrix[m].tobytes() for m in members], pa.binary())], names=["leaf", "ids", "matrix"])
+            matrix = _matrix(batch["embedding"])
+            leaves = forest.value.leaves_of(matrix)
+            yield pieces(leaves.ravel(), np.repeat(np.arange(len(leaves)), TREES), batch["vec_id"].to_numpy(), matrix)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(forest.value.search(_matrix(batch["embedding"])))
-            repeats = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            matrix = _matrix(batch["embedding"])
+            found = list(forest.value.search(matrix))
             leaves = np.array([leaf for f in found for leaf in f], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(leaves), *(batch[c].take(pa.array(repeats)) for c in ("key", "embedding"))],
-                                             names=["leaf", "key", "embedding"])
+            yield pieces(leaves, np.repeat(np.arange(len(found)), [len(f) for f in found]), batch["key"].to_numpy(), matrix)
 
-    def vectors_of(matrix: pa.BinaryScalar) -> np.ndarray:
-        return np.frombuffer(matrix.as_buffer(), dtype=np.float32 if kind == "float" else np.float64).astype(np.float64)
+    def joined(group: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and vectors of all pieces of a group."""
+        ids, matrix = (b"".join(group.values.field(name).to_pylist()) for name in ("ids", "matrix"))
+        ids = np.frombuffer(ids, dtype=np.int64)
+        return ids, np.frombuffer(matrix, dtype=np.float32 if kind == "float" else np.float64).reshape(len(ids), -1).astype(np.float64)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The nearest of all leaves that this task sees, per query."""
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-        def found() -> pa.RecordBatch:
-            keys = np.repeat(np.array(list(best), dtype=np.int64), [len(ids) for ids, _ in best.values()])
-            ids, scores = (np.concatenate(x) for x in zip(*best.values(), strict=True))
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, ids, scores)], names=["key", "vec_id", "score"])
-
+        held, size = [], 0
         for batch in batches:
-            for key, query, ids, matrix in zip(batch["key"].to_pylist(), _matrix(batch["embedding"]), batch["ids"], batch["matrix"], strict=True):
-                ids = np.frombuffer(ids.as_buffer(), dtype=np.int64)
-                distances = np.sqrt(((vectors_of(matrix).reshape(len(ids), -1) - query) ** 2).sum(axis=1))
-                if key in best:
-                    ids, distances = np.concatenate([ids, best[key][0]]), np.concatenate([distances, best[key][1]])
-                ids, first = np.unique(ids, return_index=True)
-                nearest = np.argsort(distances[first], kind="stable")[: k + 1]
-                best[key] = ids[nearest], distances[first][nearest]
-            if len(best) > HELD_QUERIES:
-                yield found()
-                best.clear()
-        if best:
-            yield found()
-
-    parts = distinct.count() // BLOCK_ROWS + 1
-    blocks = distinct.select("vec_id", "embedding").repartition(parts).mapInArrow(index, "leaf long, ids binary, matrix binary")
-    wanted = asked.dropDuplicates(["key"]).select("key", "embedding").mapInArrow(search, f"leaf long, key long, embedding array<{kind}>")
-    candidates = wanted.join(blocks, "leaf").select("key", "embedding", "ids", "matrix").mapInArrow(
+            for group, block in zip(batch["queries"], batch["vectors"], strict=True):
+                (keys, from_), (ids, to) = joined(group), joined(block)
+                for query, vector, distance in closest(from_, to, k + 1):
+                    held.append((keys[query], ids[vector], distance))
+                    size += len(query)
+                if size > HELD_ROWS:
+                    held = [first_of_each(*map(np.concatenate, zip(*held, strict=True)), k + 1)]
+                    size = len(held[0][0])
+                    if size > HELD_ROWS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], names=["key", "vec_id", "score"])
+                        held, size = [], 0
+        if held:
+            held = first_of_each(*map(np.concatenate, zip(*held, strict=True)), k + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], names=["key", "vec_id", "score"])
+
+    def grouped(rows: DataFrame, parts: int, name: str) -> DataFrame:
+        """The pieces of each leaf together, in as many parts as keep a group small."""
+        return (rows.groupBy("leaf", F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part"))
+                .agg(F.collect_list(F.struct("ids", "matrix")).alias(name)).drop("part"))
+
+    count = distinct.count()
+    tasks, parts = count // BLOCK_ROWS + 1, count * TREES // max(forest.value.leaves, 1) // BLOCK_ROWS + 1
+    piece = "leaf long, ids binary, matrix binary"
+    blocks = grouped(distinct.select("vec_id", "embedding").repartition(tasks).mapInArrow(index, piece), parts, "vectors")
+    wanted = grouped(asked.dropDuplicates(["key"]).select("key", "embedding").repartition(tasks).mapInArrow(search, piece), parts, "queries")
+    # Spark underestimates packed and repeated vectors, and would send them all through the driver to broadcast them.
+    candidates = wanted.hint("merge").join(blocks.hint("merge"), "leaf").select("queries", "vectors").mapInArrow(
         rank, "key long, vec_id long, score double")
     best = Window.partitionBy("key").orderBy("score", "vec_id")
     found = (candidates.groupBy("key", "vec_id").agg(F.min("score").alias("score"))

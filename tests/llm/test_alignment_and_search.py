@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from filingframe.llm import hard_negatives, token_alignment
+from filingframe.llm import hard_negatives, nearest_neighbours, token_alignment
 from filingframe.llm.fingerprints import containment, fingerprint
 
 WORDS = [a + b for a in ("ba", "do", "ke", "li", "mu", "ra", "so", "ti") for b in ("n", "rd", "st", "ll", "mp", "x")]
@@ -115,6 +115,17 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
     assert hard_negatives.mine_hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_neighbour_search_does_not_broadcast_vectors(spark, capsys):
+    random_ = np.random.default_rng(3)
+    rows = [(i, i % 2, [float(x) for x in random_.normal(size=4)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, label long, embedding array<float>")
+    found = nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 10 = 0"), 3)
+    assert found.collect()
+    found.explain()  # the plan that was run
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [leaf#" in plan and "BroadcastHashJoin [leaf#" not in plan
+
+
 def test_threshold_search_stops_before_it_has_seen_all_rows():
     random_ = np.random.default_rng(5)
     matrix = np.round(random_.pareto(1.5, size=(4000, 3)) * 100).astype(np.int64)
