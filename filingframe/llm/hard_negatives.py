@@ -147,7 +147,8 @@ def _first_rows(anchors: DataFrame, index: DataFrame, blocks: int, parts: int, s
     dealt = (anchors.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).alias("part"))
              .agg(F.collect_list(F.struct("vec_id", "label", "embedding", "windows")).alias("anchors"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    found = dealt.join(index, "block").drop("block").mapInArrow(_search(same_label, k), _FOUND)
+    # Spark underestimates packed and repeated vectors, and would send them all through the driver to broadcast them.
+    found = dealt.hint("merge").join(index.hint("merge"), "block").drop("block").mapInArrow(_search(same_label, k), _FOUND)
     order = Window.partitionBy("anchor_id", "window_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -126,6 +126,17 @@ def test_neighbour_search_does_not_broadcast_vectors(spark, capsys):
     assert "SortMergeJoin [leaf#" in plan and "BroadcastHashJoin [leaf#" not in plan
 
 
+def test_hard_negative_search_does_not_broadcast_vectors(spark, capsys):
+    random_ = np.random.default_rng(3)
+    rows = [(i, i % 2, [float(x) for x in random_.normal(size=4)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, label long, embedding array<float>")
+    found = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
+    assert found.collect()
+    found.explain()  # the plan that was run
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [block#" in plan and "BroadcastHashJoin [block#" not in plan
+
+
 def test_threshold_search_stops_before_it_has_seen_all_rows():
     random_ = np.random.default_rng(5)
     matrix = np.round(random_.pareto(1.5, size=(4000, 3)) * 100).astype(np.int64)
