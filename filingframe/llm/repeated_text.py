@@ -2,12 +2,12 @@
 
 Every byte covered by a 200-byte string that also starts anywhere else goes.
 
-1. Each text is thinned to anchors: 32-byte strings with the smallest hash of
-   their surroundings. Any 200-byte string holds an anchor, and equal strings
-   hold equal ones at the same place.
-2. Such a string reaches at least 84 bytes to the left or to the right of its
-   anchor. Each anchor thus joins two groups, by its text up to 84 bytes on
-   either side. Groups of one rule out most text.
+1. The anchor of a 200-byte string is the 32-byte string in it with the smallest
+   hash, the leftmost if several are equal. Equal strings have equal anchors at
+   the same place.
+2. A string reaches at least 84 bytes to the left or to the right of its anchor.
+   The strings of an anchor thus fall into two groups at most, by the text that
+   they all share. Groups of one rule out most text.
 3. Places of a group whose wider surroundings are equal lie inside longer
    copies, which are thereby known. One example of each different surrounding
    goes on.
@@ -34,24 +34,25 @@ from filingframe.llm.words import mix, text_sums
 LENGTH = 200
 ANCHOR = 32
 _WINDOW = LENGTH - ANCHOR + 1
-#: Bytes that a shard sorts at once, on average.
-SHARD_BYTES = 2 << 20
+#: Bytes that a shard sorts at once, on average; few enough for the processor's cache.
+SHARD_BYTES = 1 << 18
 #: Different surroundings in a group that one shard may sort.
 LARGE_GROUP = 1000
 #: A group's strings start at most this far apart, counted from the anchor.
 SPREAD = (LENGTH - ANCHOR) // 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_PLACE = np.uint64(0xFFFFFFFF)
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc, worst: np.uint64) -> np.ndarray:
-    """The best value of each run of ``width`` values, from running bests of blocks in both directions."""
+def _lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each run of ``width`` values, from running minima of blocks in both directions."""
     size = -(-(len(values) + width) // width) * width
-    padded = np.full(size, worst)
+    padded = np.full(size, _NONE)
     padded[: len(values)] = values
     blocks = padded.reshape(-1, width)
-    forward = best.accumulate(blocks, axis=1).ravel()
-    backward = best.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(backward[: len(values)], forward[width - 1 : width - 1 + len(values)])
+    forward = np.minimum.accumulate(blocks, axis=1).ravel()
+    backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(backward[: len(values)], forward[width - 1 : width - 1 + len(values)])
 
 
 def find_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -65,13 +66,18 @@ def find_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
     sums, inverse = text_sums(data)
     count = len(data) - ANCHOR
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR])[:count] * inverse[:count])
+    # The place settles which of several equal hashes counts: always the leftmost.
+    ranked = hashes & ~_PLACE | np.arange(count, dtype=np.uint64)
     ends = np.cumsum([len(text) for text in texts])
-    for end in ends:
-        hashes[max(0, end - ANCHOR + 1) : end] = _NONE
-    lowest = _sliding(hashes, _WINDOW, np.minimum, _NONE)
-    # A string is an anchor if it is the lowest of some window that holds it.
-    reached = _sliding(lowest[::-1], _WINDOW, np.maximum, np.uint64(0))[::-1]
-    anchors = np.flatnonzero((hashes == reached) & (hashes != _NONE))
+    whole = np.ones(count, dtype=bool)
+    for text, end in zip(texts, ends, strict=True):
+        ranked[max(end - len(text), end - ANCHOR + 1) : end] = _NONE
+        whole[max(end - len(text), end - LENGTH + 1) : end] = False
+    strings = np.flatnonzero(whole)
+    anchors = (_lowest_ahead(ranked, _WINDOW)[strings] & _PLACE).astype(np.int64)
+    # Strings with the same anchor stand side by side.
+    new = np.flatnonzero(np.diff(anchors, prepend=-1))
+    anchors, first, last = anchors[new], strings[new], strings[np.append(new[1:], len(strings))[: len(new)] - 1]
     owners = np.searchsorted(ends, anchors, side="right")
     begins = np.concatenate([[0], ends])[owners]
 
@@ -79,10 +85,10 @@ def find_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
         return mix((sums[stops] - sums[starts]) * inverse[starts] + np.asarray(salt).astype(np.uint64)).view(np.int64)
 
     parts = []
-    for low in (-2 * SPREAD, -SPREAD):
-        whole = (anchors + low + SPREAD >= begins) & (anchors + low + LENGTH <= ends[owners])
-        at, text, begin = anchors[whole], owners[whole], begins[whole]
-        starts, stops = np.maximum(begin, at + low), np.minimum(ends[text], at + low + SPREAD + LENGTH)
+    for low, high in ((-2 * SPREAD, -SPREAD - 1), (-SPREAD, 0)):
+        starts, final = np.maximum(first, anchors + low), np.minimum(last, anchors + high)
+        some = starts <= final
+        at, text, begin, starts, stops = anchors[some], owners[some], begins[some], starts[some], final[some] + LENGTH
         parts.append({
             "key": stretch(at + low + SPREAD, at + low + LENGTH, -low), "region": stretch(starts, stops, (stops - starts) * LENGTH * 2 + at - starts),
             "text": text, "at": at - begin, "low": np.full(len(at), low), "start": starts - begin, "end": stops - begin})
@@ -124,25 +130,34 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=[*names, "node", "bytes"])
 
 
-def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank every suffix of ``data`` by its first ``length`` bytes; equal beginnings share a rank.
+def prefix_ranks(data: np.ndarray, length: int, wanted: np.ndarray) -> np.ndarray:
+    """Rank the suffixes of ``data`` that start at ``wanted`` places by their first ``length`` bytes.
 
-    A rank is the place of the group's first suffix in sorted order. Only groups
-    of several suffixes are refined. Bytes past the end count as zeros.
+    Equal beginnings share a rank, and ranks rise in sorted order. Only groups of
+    several suffixes are refined, and of these only suffixes whose rank a wanted
+    one still takes. Bytes past the end count as zeros.
     """
+    steps, taken = [], [np.bincount(wanted, minlength=len(data)).astype(bool)]
+    while 8 + sum(steps) < length:
+        steps.append(min(8 + sum(steps), length - 8 - sum(steps)))
+    for step in reversed(steps[1:]):
+        taken.append(taken[-1].copy())
+        taken[-1][step:] |= taken[-2][:-step]
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
     keys = np.zeros(len(data), dtype=np.uint64)
     for i in range(8):
         keys = keys << np.uint64(8) | padded[i : i + len(data)]
     order = np.argsort(keys)
+    keys = keys[order]
     ranks = np.zeros(len(data) + length, dtype=np.int64)
     ranks[len(data) :] = -1
-    same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
+    same = np.concatenate([[False], keys[1:] == keys[:-1]])
     ranks[order] = np.maximum.accumulate(np.where(same, 0, np.arange(len(data))))
-    known = 8
     unsorted = order[same | np.concatenate([same[1:], [False]])]
-    while known < length and len(unsorted):
-        step = min(known, length - known)
+    for step in steps:
+        unsorted = unsorted[taken.pop()[unsorted]]
+        if not len(unsorted):
+            break
         own, following = ranks[unsorted], ranks[unsorted + step]
         within = np.argsort(own << 32 | (following + 1))
         unsorted, own, following = unsorted[within], own[within], following[within]
@@ -153,19 +168,17 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         part_start = np.maximum.accumulate(np.where(new_part, at, 0))
         ranks[unsorted] = own + part_start - group_start
         unsorted = unsorted[~new_part | np.concatenate([~new_part[1:], [False]])]
-        known += step
-    return ranks[: len(data)]
+    return ranks[wanted]
 
 
 def _repeated_runs(shard: pa.Table) -> pa.Table:
     """Runs of a shard's long strings that start at two places or more."""
     regions = shard["bytes"].to_pylist()
     sizes = np.array([len(r) for r in regions])
-    ranks = prefix_ranks(np.frombuffer(b"".join(regions), dtype=np.uint8), LENGTH)
     windows = np.maximum(sizes - LENGTH + 1, 0)
     owners = np.repeat(np.arange(len(regions)), windows)
     inner = np.arange(len(owners)) - np.repeat(np.cumsum(windows) - windows, windows)
-    ranks = ranks[np.repeat(np.cumsum(sizes) - sizes, windows) + inner]
+    ranks = prefix_ranks(np.frombuffer(b"".join(regions), dtype=np.uint8), LENGTH, np.repeat(np.cumsum(sizes) - sizes, windows) + inner)
     nodes, numbers = np.unique(shard["node"].to_numpy(), return_inverse=True)
     places = numbers[owners] << 32 | (shard["start"].to_numpy()[owners] + inner)
     order = np.argsort(ranks)

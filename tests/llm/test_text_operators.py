@@ -101,6 +101,13 @@ def test_repeated_text_matches_brute_force(spark, monkeypatch, large_group):
         assert row.n_spans == np.count_nonzero(np.diff(np.concatenate([[0], gone])) > 0)
 
 
+def test_each_long_string_is_sorted_with_one_anchor():
+    texts = [prose(1, 400).encode(), b"a" * 199, (prose(2, 20) * 9).encode(), b"a" * 700]
+    found = repeated_text.find_anchors(texts)
+    starts = Counter((text, at) for text, start, end in zip(found["text"], found["start"], found["end"]) for at in range(start, end - 199))
+    assert starts == Counter((i, at) for i, text in enumerate(texts) for at in range(len(text) - 199))
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
