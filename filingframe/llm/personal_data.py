@@ -3,9 +3,8 @@
 Fixed formats with their checks always count. Wider patterns then propose
 further, possibly overlapping spans, such as phone numbers without a country
 code. Those that fail looser checks are dropped. Boosted trees judge the others by
-their form and the words before them, and a threshold for each kind, set on rows
-kept out of training, decides. The trees learn from spans in a fixed format,
-rewritten into the wider forms where they stand.
+their form and the words before them, and a threshold for each kind decides. The trees
+learn from spans in a fixed format, rewritten into the wider forms where they stand.
 The trees become plain SQL expressions, so a text is searched inside one row.
 """
 
@@ -16,18 +15,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingframe.llm.tables import settled
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Share of redacted candidates that must look like real ones on held-out rows.
+#: Share of redacted candidates that must look like real ones, by trees that did not learn from them.
 PRECISION = 0.95
 TREES = 8
 TREE_DEPTH = 3
+#: Places where a tree may split a feature.
+CUTS = 31
 _CONTEXT = 24
 
 # Possessive repeats and the checks before a match keep the search linear in the
@@ -154,17 +154,29 @@ class SpanModel:
         return (features["may_be_real"] == 1) & F.coalesce(*judged, features["clue"] == 1)
 
 
-def _tree_expression(lines: list[str], names: list[str]) -> Callable[[Column], Column]:
+def _tree_expression(lines: list[str], cuts: list[tuple[str, float]]) -> Callable[[Column], Column]:
     """Turn one printed tree (conditions and predictions in order) into an expression."""
     line = lines.pop(0).strip()
     if line.startswith("Predict"):
         value = float(line.split(":")[1])
         return lambda features: F.lit(value)
-    number, limit = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    low = _tree_expression(lines, names)
+    number, below = re.fullmatch(r"If \(feature (\d+) in \{([01])\.0\}\)", line).groups()
+    name, limit = cuts[int(number)]
+    first = _tree_expression(lines, cuts)
     lines.pop(0)
-    high = _tree_expression(lines, names)
-    return lambda features: F.when(features[names[int(number)]] <= float(limit), low(features)).otherwise(high(features))
+    second = _tree_expression(lines, cuts)
+    low, high = (first, second) if below == "1" else (second, first)
+    return lambda features: F.when(features[name] <= limit, low(features)).otherwise(high(features))
+
+
+def _cut_points(counted: DataFrame, names: list[str]) -> list[tuple[str, float]]:
+    """Values that split each feature: all of them, or those that deal all rows into parts of equal weight."""
+    shares = [i / (CUTS + 1) for i in range(1, CUTS + 1)]
+    found = counted.agg(*[F.struct(
+        F.array_sort(F.collect_set(name)).alias("values"),
+        F.array_distinct(F.percentile(name, shares, F.col("_weight").cast("long"))).alias("parts")).alias(name) for name in names]).first()
+    return [(name, value) for name in names
+            for value in (found[name]["parts"] if len(found[name]["values"]) > CUTS + 1 else found[name]["values"][:-1] or found[name]["values"])]
 
 
 def _with_candidates(documents: DataFrame) -> DataFrame:
@@ -191,29 +203,41 @@ def train(documents: DataFrame) -> SpanModel:
     Candidates that cannot be real are the counter-examples. Candidates that may be
     real are neither, so a corpus full of them does not teach to leave them alone.
     Spans that look the same to the trees are counted, and learned as one row of
-    that weight.
+    that weight. The thresholds also follow from all spans: each half is scored by
+    trees that learned from the other.
     """
-    found = _with_candidates(documents.select("text").where(F.col("text").rlike("[0-9@]{2}|@")))
+    found = _with_candidates(documents.select("text").where(F.col("text").rlike("[0-9][ -]?[0-9]|@")))
     examples = F.flatten(F.transform("_base", _rewritten))
     spans = found.select(F.explode(F.concat(
         F.transform(_described(examples), lambda s: F.struct(s.alias("span"), F.lit(1.0).alias("_label"))),
         F.transform(F.filter(_described(F.col("_wide")), lambda s: s["may_be_real"] == 0),
                     lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("_label")))))).select("col.*")
-    rows = spans.select("span.*", "_label").withColumn("_held", F.pmod(F.xxhash64("start", "end"), F.lit(4)) == 0)
-    names = [c for c in rows.columns if c not in ("start", "end", "may_be_real", "_label", "_held")]
-    counted = settled(rows.groupBy(*names, "_label", "_held").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
-                      .repartitionByRange(*names, "_label", "_held").sortWithinPartitions(*names, "_label", "_held"))
-    rows = VectorAssembler(inputCols=names, outputCol="_features").transform(counted).select("kind", "_features", "_label", "_held", "_weight")
-    learned = rows.where(~F.col("_held"))
-    if learned.select("_label").distinct().count() < 2:
-        kinds = [int(row["kind"]) for row in rows.where("_label = 1").select("kind").distinct().collect()]
+    rows = spans.select("span.*", "_label").withColumn("_half", F.pmod(F.xxhash64("start", "end"), F.lit(2)).cast("int"))
+    names = [c for c in rows.columns if c not in ("start", "end", "may_be_real", "_label", "_half")]
+    counted = settled(rows.groupBy(*names, "_label", "_half").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+                      .repartitionByRange(*names, "_label", "_half").sortWithinPartitions(*names, "_label", "_half"))
+    labels = {tuple(row) for row in counted.select("_half", "_label").distinct().collect()}
+    if len({label for _, label in labels}) < 2:
+        kinds = [int(row["kind"]) for row in counted.where("_label = 1").select("kind").distinct().collect()]
         return SpanModel([], dict.fromkeys(kinds, 0.0))
-    model = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(learned)
+    # Each cut is a yes-or-no feature, as Spark takes the cuts of numbers from a sample of the rows.
+    cuts = _cut_points(counted, names)
+    described = {"ml_attr": {"attrs": {"binary": [{"idx": i} for i in range(len(cuts))]}, "num_attrs": len(cuts)}}
+    features = array_to_vector(F.array(*[(F.col(name) <= value).cast("double") for name, value in cuts]))
+    rows = counted.select("kind", "_label", "_half", "_weight", features.alias("_features", metadata=described))
+    learner = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7)
+    model = learner.fit(rows)
     trees = []
     for weight, tree in zip(model.treeWeights, model.trees, strict=True):
         lines = [line for line in tree.toDebugString.splitlines()[1:] if line.strip()]
-        trees.append((weight, _tree_expression(lines, names)))
-    scored = model.transform(rows.where("_held")).select("kind", "_label", "_weight", vector_to_array("rawPrediction")[1].alias("score"))
+        trees.append((weight, _tree_expression(lines, cuts)))
+    halves = []
+    for half in (0, 1):
+        others = {(1 - half, 0.0), (1 - half, 1.0)} <= labels
+        judge = learner.fit(rows.where(F.col("_half") != half)) if others else model
+        halves.append(judge.transform(rows.where(F.col("_half") == half)).select(
+            "kind", "_label", "_weight", vector_to_array("rawPrediction")[1].alias("score")))
+    scored = halves[0].unionByName(halves[1])
     steps = (scored.groupBy("kind", F.round("score", 2).alias("score"))
              .agg(F.sum(F.col("_label") * F.col("_weight")).alias("real"), F.sum("_weight").alias("all"))
              .orderBy("kind", F.desc("score")).collect())

@@ -191,6 +191,20 @@ def test_personal_data_is_learned_from_every_text(spark):
     assert list(personal_data.train(others.unionByName(last)).thresholds) == [personal_data.KINDS.index("email")]
 
 
+def test_trees_split_where_any_row_allows(spark):
+    # Made-up forms: only one of 40,000 has a hyphen, and the long ones differ in length.
+    rows = spark.range(40_000).select(F.when(F.col("id") == 39_999, 1.0).otherwise(0.0).alias("hyphens"),
+                                      (F.col("id") % 500).cast("double").alias("length"), F.lit(1.0).alias("_weight"))
+    cuts = personal_data._cut_points(rows, ["hyphens", "length"])
+    assert cuts[0] == ("hyphens", 0.0) and len(cuts) == 1 + personal_data.CUTS
+    assert all(abs(value / 500 - i / 32) < 0.01 for i, (_, value) in enumerate(cuts[1:], 1))
+
+
+def test_card_numbers_of_single_digits_are_learned(spark):
+    text = "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"  # a made-up number
+    assert list(personal_data.train(documents(spark, [text] * 3)).thresholds) == [personal_data.KINDS.index("card")]
+
+
 def test_chats_read_back_as_written(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a<\\|b $1 \\"), (1, 2, "assistant", None),
              (2, 1, "assistant", ""), (2, 0, "ro\nle&lf;", "\n<|im_start|>"), (None, 0, None, "é😀")]
